@@ -183,3 +183,10 @@ SCENARIO_STAT_SHEET_SQL = " UNION ALL ".join(
 )
 
 INGEST_BOX_SCORES_STREAM_SQL = "SELECT * FROM box_scores"
+
+_ALL_NAMES = """SELECT DISTINCT name FROM (SELECT athlete_display_name AS name FROM box_scores
+  UNION ALL SELECT PLAYER_NAME AS name FROM draft_history) n WHERE name IS NOT NULL"""
+
+NAME_KEYS_SQL = f"SELECT name, {name_key_sql('name')} AS key FROM ({_ALL_NAMES}) n"
+
+NAME_KEYS_LOOSE_SQL = f"SELECT name, {name_key_loose_sql('name')} AS key FROM ({_ALL_NAMES}) n"
