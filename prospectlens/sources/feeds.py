@@ -6,7 +6,7 @@ the column narrowing reach the Parquet scan as pushed filters and a pruned read
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,14 @@ class EmptyFeedError(RuntimeError):
     """Raised when a feed that the job cannot run without yields no rows."""
 
 
-def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read one landed table with its declared schema."""
-    return spark.read.schema(schema).format(fmt).load(path)
+def read_table(spark: SparkSession, path: str | Sequence[str], schema, fmt: str = "parquet") -> DataFrame:
+    """Read a landed table with its declared schema.
+
+    ``path`` may list several landed files or folders (for example one per season or draft year); they are
+    read as one multi-path scan, stacked by column name, with columns a file lacks read as NULL.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    return spark.read.schema(schema).format(fmt).load(paths)
 
 
 def whole_number(text: Column | str) -> Column:
@@ -41,14 +46,14 @@ def require_rows(df: DataFrame, what: str = "box-score feed") -> DataFrame:
     return df
 
 
-def box_scores_all_columns(spark: SparkSession, path: str, seasons: Iterable[int] = S.SEASONS) -> DataFrame:
+def box_scores_all_columns(spark: SparkSession, path: str | Sequence[str], seasons: Iterable[int] = S.SEASONS) -> DataFrame:
     """Every landed box-score column, for rows of the given seasons."""
     df = read_table(spark, path, S.BOX_SCORES)
     return df.where(F.col("season").isin(list(seasons)))
 
 
 def load_box_scores(
-    spark: SparkSession, path: str, seasons: Iterable[int] = S.SEASONS, check_rows: bool = True
+    spark: SparkSession, path: str | Sequence[str], seasons: Iterable[int] = S.SEASONS, check_rows: bool = True
 ) -> DataFrame:
     """Player-game rows of the given seasons, narrowed to the sixteen columns the rollup uses.
 
@@ -63,7 +68,7 @@ def draft_year(season_text: Column | str) -> Column:
     return whole_number(season_text)
 
 
-def load_draft_history(spark: SparkSession, path: str, years: Iterable[int] = S.DRAFT_YEARS) -> DataFrame:
+def load_draft_history(spark: SparkSession, path: str | Sequence[str], years: Iterable[int] = S.DRAFT_YEARS) -> DataFrame:
     """Draft picks of the given draft years, every field kept as the service sends it.
 
     Rows whose SEASON does not parse as a number are dropped; SEASON itself keeps its spaces.
