@@ -3,7 +3,7 @@
 Each Newton step is one aggregation over the training rows: every task sums its rows' share of the
 information matrix X'WX, the score X'(y - p) and the deviance, and only those (k+1)(k+2)/2 + k + 3 numbers
 reach the driver, where a (k+1) x (k+1) system is solved. The cost per step is one scan of a narrow,
-checkpointed copy of the training rows, whatever their number.
+materialised copy of the training rows, whatever their number.
 
 Failure modes are reported instead of returning meaningless numbers: one class, collinear features,
 separated classes (fitted probabilities numerically 0 or 1), and no convergence.
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from prospectlens.functions.ratings import feature_label
 from prospectlens.schemas import FEATURES
-from prospectlens.session import reliable_checkpoint
+from prospectlens.session import materialize
 
 # Machine epsilon times ten: a fitted probability this close to 0 or 1 counts as numerically 0 or 1.
 PROB_EPS = 10 * np.finfo(float).eps
@@ -153,8 +153,8 @@ def fit_logistic(
     roots of the diagonal of the inverse information matrix at the estimate.
     """
     terms = ("intercept", *features)
-    train = reliable_checkpoint(
-        training_rows(players, features, label).select(*[F.col(f) for f in features], F.col(label))
+    train = materialize(
+        training_rows(players, features, label).select(*[F.col(f) for f in features], F.col(label)), "training_rows"
     )
     counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("long")).alias("pos")).first()
     n, n_pos = int(counts["n"]), int(counts["pos"] or 0)

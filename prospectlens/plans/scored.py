@@ -4,9 +4,9 @@ Plan: scan box scores (season filter and 16 columns pushed into the scan) -> kee
 to player-seasons (partial + final hash aggregate) -> name key per group -> left-join college picks on the
 key -> keep each athlete's latest season -> checkpoint -> fit -> score as a projection.
 
-The player-season table and the unscored player table are written once as reliable checkpoints, so the
-fit's Newton steps and every later query read them instead of re-running the rollup, and a lost executor
-costs a re-read, not a recomputation from the raw feed.
+The player-season table and the unscored player table are written once as Parquet tables in the shared
+folder, so the fit's Newton steps and every later query read them (only the columns they use) instead of
+re-running the rollup, and a lost executor costs a re-read, not a recomputation from the raw feed.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from prospectlens.operators.logistic import LogisticFit, fit_logistic, training_
 from prospectlens.operators.rollup import season_stats
 from prospectlens.operators.selection import latest_season
 from prospectlens.schemas import PLAYER_COLUMNS
-from prospectlens.session import reliable_checkpoint
+from prospectlens.session import materialize
 from prospectlens.sources.feeds import load_box_scores, load_draft_history
 
 
@@ -57,9 +57,9 @@ def build(spark: SparkSession, box_scores_path: str, draft_history_path: str) ->
     """Run the whole batch pipeline from the two feeds; raises if the box-score feed is empty."""
     games = load_box_scores(spark, box_scores_path)
     picks = typed_college_picks(load_draft_history(spark, draft_history_path))
-    stats = reliable_checkpoint(season_stats(played_games(games)))
+    stats = materialize(season_stats(played_games(games)), "season_stats")
     linked = link_by_name(stats, picks)
-    unscored = reliable_checkpoint(latest_season(linked))
+    unscored = materialize(latest_season(linked), "latest_season_players")
     fit = fit_logistic(unscored)
     players = score(unscored, fit).select(*PLAYER_COLUMNS)
     return ScoredPlayers(picks, stats, linked, unscored, fit, players)

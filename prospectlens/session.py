@@ -65,3 +65,14 @@ def new_run_id() -> str:
 def run_folder(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return "/".join([shared_root(spark), "prospectlens", *parts, new_run_id()])
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under the shared root and read it back.
+
+    Like a reliable checkpoint this cuts the lineage and survives executor loss, but later readers get a
+    columnar table: they read only the columns they use and can push filters into the scan.
+    """
+    path = run_folder(df.sparkSession, "stages", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
