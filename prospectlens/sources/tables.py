@@ -78,10 +78,20 @@ def write_quarantine(played: DataFrame, rejected: DataFrame) -> tuple[str, str]:
 
 
 def export_csv(df: DataFrame, out_dir: str, as_of: _dt.date | None = None, stem: str = "ncaa_draft_data") -> str:
-    """Write ``df`` as one CSV dataset with a header, NULL written as NA, named with the as-of date."""
+    """Write ``df`` as one CSV dataset with a header, NULL written as NA, named with the as-of date.
+
+    Leading and trailing spaces are kept, since display names can carry them.
+    """
     as_of = as_of or _dt.date.today()
     path = f"{out_dir.rstrip('/')}/{stem}_{as_of.isoformat()}.csv"
-    df.write.option("header", True).option("nullValue", "NA").option("escape", '"').csv(path)
+    (
+        df.write.option("header", True)
+        .option("nullValue", "NA")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
@@ -92,6 +102,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("header", True)
         .option("nullValue", "NA")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("positiveInf", "Infinity")
         .option("negativeInf", "-Infinity")
         .csv(path)
