@@ -110,25 +110,36 @@ def _newton_terms(train: DataFrame, beta: np.ndarray, features: Sequence[str], l
     return h, g, float(row["dev"]), float(row["p_min"]), float(row["p_max"])
 
 
-def _least_squares_start(train: DataFrame, features: Sequence[str], label: str) -> np.ndarray:
-    """The first iteratively reweighted least-squares step from fitted means (y + 1/2) / 2.
+def _least_squares_start(train: DataFrame, features: Sequence[str], label: str) -> tuple[np.ndarray, int, int]:
+    """The first iteratively reweighted least-squares step from fitted means (y + 1/2) / 2, with the row
+    and positive counts.
 
     Those means give every row the same weight 3/16 and a working response of +-(ln 3 + 4/3), so the
     step is an ordinary least-squares fit of that response: one aggregation of X'X and X'z.
     """
     z = math.log(3.0) + 4.0 / 3.0
     xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
-    frame = train.select(*[x.alias(f"x{i}") for i, x in enumerate(xs)], F.when(F.col(label) == 1, z).otherwise(-z).alias("z"))
+    frame = train.select(
+        *[x.alias(f"x{i}") for i, x in enumerate(xs)],
+        F.when(F.col(label) == 1, z).otherwise(-z).alias("z"),
+        F.col(label).cast("long").alias("y"),
+    )
     k = len(xs)
     aggs = [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
     aggs += [F.sum(F.col(f"x{i}") * F.col("z")).alias(f"g{i}") for i in range(k)]
+    aggs += [F.count(F.lit(1)).alias("n"), F.sum("y").alias("n_pos")]
     row = frame.agg(*aggs).collect()[0]
+    n, n_pos = int(row["n"]), int(row["n_pos"] or 0)
+    if n == 0:
+        raise FitError("no training rows: every row lacks a label or a feature")
+    if n_pos == 0 or n_pos == n:
+        raise FitError(f"only one class among {n} training rows: the model cannot be fitted")
     h = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
             h[i, j] = h[j, i] = row[f"h{i}_{j}"]
     _check_rank(h, ("intercept", *features))
-    return np.linalg.solve(h, np.array([row[f"g{i}"] for i in range(k)]))
+    return np.linalg.solve(h, np.array([row[f"g{i}"] for i in range(k)])), n, n_pos
 
 
 def _check_rank(h: np.ndarray, terms: Sequence[str]) -> None:
@@ -156,13 +167,7 @@ def fit_logistic(
     train = materialize(
         training_rows(players, features, label).select(*[F.col(f) for f in features], F.col(label)), "training_rows"
     )
-    counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("long")).alias("pos")).first()
-    n, n_pos = int(counts["n"]), int(counts["pos"] or 0)
-    if n == 0:
-        raise FitError("no training rows: every row lacks a label or a feature")
-    if n_pos == 0 or n_pos == n:
-        raise FitError(f"only one class among {n} training rows: the model cannot be fitted")
-    beta = _least_squares_start(train, features, label)
+    beta, n, n_pos = _least_squares_start(train, features, label)
     dev_prev = None
     for it in range(1, max_iter + 1):
         h, g, dev, p_min, p_max = _newton_terms(train, beta, features, label)

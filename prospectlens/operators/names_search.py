@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from prospectlens.operators.cumulative import global_positions
 from prospectlens.operators.selection import first_per_name
+from prospectlens.session import materialize
 
 SEARCH_LIMIT = 100
 
@@ -47,16 +48,20 @@ def gram_index(names: DataFrame) -> DataFrame:
 def search_names(names: DataFrame, queries: DataFrame) -> DataFrame:
     """Up to 100 names per 'search' query containing its text after lower-casing both, by name order.
 
-    The text is matched literally (no trimming; '.*' is plain text); an empty text matches every name.
+    The text is matched literally (no trimming; '.*' is plain text); an empty text matches every name, so
+    its answer is the first 100 names overall, generated inside each such query's row.
     """
     q = queries.where((F.col("kind") == "search") & F.col("query_text").isNotNull()).select(
         "query_id", F.lower("query_text").alias("_q")
     )
-    index = gram_index(names)
+    # Used twice (gram frequencies and candidate lookup), so it is written once.
+    index = materialize(gram_index(names), "name_grams")
     freq = index.where(F.char_length("gram") == 3).groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
 
     short = q.where(F.char_length("_q").between(1, 2)).select("query_id", "_q", F.col("_q").alias("gram"))
-    long_grams = q.where(F.char_length("_q") >= 3).select("query_id", "_q", F.explode(F.array_distinct(_grams(F.col("_q"), 3))).alias("gram"))
+    long_grams = q.where(F.char_length("_q") >= 3).select(
+        "query_id", "_q", F.explode(F.array_distinct(_grams(F.col("_q"), 3))).alias("gram")
+    )
     rarest = (
         long_grams.join(freq, "gram", "left")
         .groupBy("query_id", "_q")
@@ -65,9 +70,11 @@ def search_names(names: DataFrame, queries: DataFrame) -> DataFrame:
     probes = short.unionByName(rarest)
     found = probes.join(index, "gram").where(F.col("_low").contains(F.col("_q"))).select("query_id", "athlete_display_name")
 
-    first = names.orderBy("athlete_display_name").limit(SEARCH_LIMIT)
-    empty = q.where(F.char_length("_q") == 0).select("query_id", F.lit("").alias("gram"))
-    every = empty.join(first.withColumn("gram", F.lit("")), "gram").select("query_id", "athlete_display_name")
+    # At most SEARCH_LIMIT names reach the driver.
+    first = [r["athlete_display_name"] for r in names.orderBy("athlete_display_name").limit(SEARCH_LIMIT).collect()]
+    every = q.where(F.char_length("_q") == 0).select(
+        "query_id", F.explode(F.array(*[F.lit(n) for n in first]).cast("array<string>")).alias("athlete_display_name")
+    )
 
     hits = found.unionByName(every)
     w = Window.partitionBy("query_id").orderBy("athlete_display_name")

@@ -216,3 +216,15 @@ def test_request_kpis_against_brute_force(spark):
         assert got[i][0] == sub["n"], s
         assert got[i][1] == pytest.approx(want_p) if want_p is not None else got[i][1] is None
         assert got[i][2] == pytest.approx(want_q) if want_q is not None else got[i][2] is None
+
+
+def test_board_page_and_search(spark):
+    from prospectlens.operators.explorer import board_page, search_board
+
+    # Made-up board rows for the test.
+    rows = [(i, f"Player {i}", "North" if i % 2 else "South", float(i)) for i in range(1, 46)]
+    board = spark.createDataFrame(rows, "position long, Player string, College string, PPG double")
+    assert [r["position"] for r in board_page(board, 1).orderBy("position").collect()] == list(range(21, 41))
+    assert board_page(board, 2).count() == 5
+    hits = search_board(board, "player 1", {"College": "nor", "PPG": (10.0, 19.0)})
+    assert sorted(r["position"] for r in hits.collect()) == [11, 13, 15, 17, 19]
