@@ -167,3 +167,40 @@ def test_swapping_pair_sides_negates_differences(spark, sf001):
     a = serving.compare.compare_stats(paired).withColumn("d", F.col("player1") - F.col("player2"))
     b = serving.compare.compare_stats(swapped).withColumn("d", F.col("player2") - F.col("player1"))
     assert a.select("pair_id", "stat", "d").exceptAll(b.select("pair_id", "stat", "d")).count() == 0
+
+
+def test_prospect_board_positions_match_a_sorted_list(spark, sf001):
+    board = serving.prospect_board(spark, sf001).orderBy("position").collect()
+    assert [r["position"] for r in board] == list(range(1, len(board) + 1))
+    rows = serving.explorer.filtered(scored_players(spark, sf001).players, serving.explorer.ALL_VIEW).collect()
+
+    def key(r):
+        k = [(r["pred_prob"] is None, -(r["pred_prob"] or 0.0))]
+        for c in CANONICAL_ORDER:
+            k.append((r[c] is None, r[c] if r[c] is not None else 0))
+        return k
+
+    want = [r["athlete_display_name"] for r in sorted(rows, key=key)]
+    assert [r["Player"] for r in board] == want
+
+
+def test_sorted_names_are_in_code_point_order(spark, sf001):
+    got = serving.sorted_names(spark, sf001).orderBy("position").collect()
+    names = [r["athlete_display_name"] for r in got]
+    assert names == sorted(names) and [r["position"] for r in got] == list(range(1, len(names) + 1))
+
+
+def test_class_histogram_against_python(spark, sf001):
+    import math
+
+    rows = [(r["drafted"], r["ppg"]) for r in scored_players(spark, sf001).players.select("drafted", "ppg").collect() if r["ppg"] is not None]
+    spread = max(v for _, v in rows) - min(v for _, v in rows)
+    r = spread / 30
+    width = min(m * 10.0**k for k in range(-6, 7) for m in (1, 2, 5) if m * 10.0**k >= r)
+    want = {}
+    for d, v in rows:
+        cls = "Drafted" if d == 1 else "Not Drafted"
+        b = math.floor(v / width)
+        want[(cls, b)] = want.get((cls, b), 0) + 1
+    got = {(x["class"], round(x["bin_start"] / width)): x["count"] for x in serving.class_histogram(spark, sf001).collect()}
+    assert got == want
