@@ -74,8 +74,11 @@ def cumulative_counts(
 
 
 def share_at_or_below(cum: Column, total: Column) -> Column:
-    """100 x share of the population at or below a value: cum / total, times 100 (divide first)."""
-    return F.when(total > 0, cum.cast("double") / total.cast("double") * 100.0)
+    """100 x share of the population at or below a value, as (100 x cum) / total.
+
+    100 x cum is exact in a double, so the single division gives the correctly rounded share.
+    """
+    return F.when(total > 0, cum.cast("double") * 100.0 / total.cast("double"))
 
 
 def _attach(rows: DataFrame, cum: DataFrame, value: str, groups: Sequence[str], out: str) -> DataFrame:

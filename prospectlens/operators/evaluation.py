@@ -82,7 +82,7 @@ def _bucketed(df: DataFrame, column: str, cuts: list[tuple[float, float]], out:
 
 
 def approx_roc_auc(
-    scored_train: DataFrame, score: str = "pred_prob", label: str = "drafted", bins: int = 4000, relative_error: float = 1e-5
+    scored_train: DataFrame, score: str = "pred_prob", label: str = "drafted", bins: int = 4000, relative_error: float = 1e-4
 ) -> DataFrame:
     """AUC from counts in approximate-quantile score bins; pairs inside one bin count one half.
 

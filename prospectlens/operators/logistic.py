@@ -59,8 +59,9 @@ class LogisticFit:
         return eta
 
     def probability(self, columns: dict[str, Column] | None = None) -> Column:
-        """1 / (1 + e^-eta); NULL as soon as any feature is NULL."""
-        return logistic(self.linear_predictor(columns))
+        """1 / (1 + e^-eta), evaluated as written (e^-eta overflows to infinity, giving 0); NULL as soon as
+        any feature is NULL."""
+        return 1.0 / (1.0 + F.exp(-self.linear_predictor(columns)))
 
 
 def logistic(eta: Column) -> Column:
