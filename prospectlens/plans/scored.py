@@ -15,7 +15,6 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from prospectlens.operators.games import played_games
 from prospectlens.operators.linkage import link_by_name, typed_college_picks
