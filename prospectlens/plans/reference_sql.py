@@ -190,3 +190,145 @@ _ALL_NAMES = """SELECT DISTINCT name FROM (SELECT athlete_display_name AS name F
 NAME_KEYS_SQL = f"SELECT name, {name_key_sql('name')} AS key FROM ({_ALL_NAMES}) n"
 
 NAME_KEYS_LOOSE_SQL = f"SELECT name, {name_key_loose_sql('name')} AS key FROM ({_ALL_NAMES}) n"
+
+
+# Serving queries that do not depend on the fitted model. ``_P`` is the unscored player table.
+_P = f"({LATEST_SEASON_PLAYERS_SQL})"
+_D = "::DOUBLE"
+
+DISTINCT_NAMES_SQL = f"SELECT DISTINCT athlete_display_name FROM {_P} p WHERE athlete_display_name IS NOT NULL"
+
+SORTED_NAMES_SQL = f"""SELECT row_number() OVER (ORDER BY athlete_display_name) AS position, athlete_display_name
+  FROM ({DISTINCT_NAMES_SQL}) n"""
+
+FEATURE_MAX_SQL = " UNION ALL ".join(f"SELECT '{f}' AS feature, max({f}){_D} AS max_value FROM {_P} p" for f in FEATURES)
+
+VALUE_GRID_SQL = f"""SELECT m.feature, CAST(s.step AS INTEGER) AS step,
+    CASE WHEN s.step = 49 THEN 1.2 * m.max_value ELSE s.step * ((1.2 * m.max_value) / 49) END AS value
+  FROM ({FEATURE_MAX_SQL}) m CROSS JOIN (SELECT range AS step FROM range(50)) s"""
+
+_IDENTITY = "season, athlete_id, athlete_display_name, team_display_name, draft_season, overall_pick"
+
+
+def _capped(expr: str, cap: float) -> str:
+    return f"CASE WHEN {expr} IS NULL THEN NULL ELSE least({expr} / {cap} * 100.0, 100.0) END"
+
+
+RADAR_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT {_IDENTITY}, '{f}' AS stat, {_capped(f, FEATURE_CAPS[f])} AS scaled FROM {_P} p" for f in FEATURES
+)
+
+
+def _round_sql(expr: str, digits: int) -> str:
+    scale = 10**digits
+    return f"(CASE WHEN isinf({expr}) THEN {expr} ELSE round_even({expr} * {scale}.0, 0) / {scale}.0 END)"
+
+
+_SHEET_RATIOS = (("Field Goal %", "fg_pct"), ("3-Point %", "three_pct"), ("Free Throw %", "ft_pct"))
+
+STAT_SHEET_SQL = " UNION ALL ".join(
+    [f"SELECT {_IDENTITY}, '{FEATURE_LABELS[f]}' AS metric, {decimal_text_sql(_round_sql(f, 2))} AS value FROM {_P} p" for f in FEATURES]
+    + [
+        f"SELECT {_IDENTITY}, '{label}' AS metric, coalesce({decimal_text_sql(_round_sql(c + ' * 100.0', 1))} || '%', 'N/A') AS value FROM {_P} p"
+        for label, c in _SHEET_RATIOS
+    ]
+    + [f"SELECT {_IDENTITY}, 'Games Played' AS metric, coalesce(CAST(games AS VARCHAR), 'N/A') AS value FROM {_P} p"]
+)
+
+
+def _band_sql(p: str) -> str:
+    return (
+        f"CASE WHEN {p} IS NULL THEN NULL WHEN {p} >= 90 THEN 'top' WHEN {p} >= 70 THEN 'high' "
+        f"WHEN {p} >= 50 THEN 'mid' ELSE 'low' END"
+    )
+
+
+def _stat_percentile(f: str) -> str:
+    return f"""SELECT {_IDENTITY}, '{f}' AS stat, {f}{_D} AS value,
+    CASE WHEN {f} IS NULL THEN NULL ELSE
+      (100.0{_D} * (SELECT count(*) FROM {_P} q WHERE q.{f} <= p.{f})) / (SELECT count({f}) FROM {_P} q) END AS percentile
+  FROM {_P} p"""
+
+
+STAT_PERCENTILES_SQL = "SELECT *, " + _band_sql("percentile") + " AS band FROM (" + " UNION ALL ".join(
+    _stat_percentile(f) for f in FEATURES
+) + ") t"
+
+
+def _nice_width_sql(spread: str, bins: int) -> str:
+    r = f"({spread} / {bins}.0)"
+    k = f"floor(log10({r}))"
+    cands = [f"(CASE WHEN {m} * pow(10.0, {k} + {s}) >= {r} THEN {m} * pow(10.0, {k} + {s}) END)" for s in (-1, 0, 1) for m in ("1.0", "2.0", "5.0")]
+    return f"(CASE WHEN {spread} > 0 THEN least({', '.join(cands)}) ELSE 1.0 END)"
+
+
+CLASS_HISTOGRAM_SQL = f"""WITH v AS (SELECT CASE WHEN drafted = 1 THEN 'Drafted' ELSE 'Not Drafted' END AS class, ppg{_D} AS x
+    FROM {_P} p WHERE ppg IS NOT NULL AND drafted IN (0, 1)),
+  w AS (SELECT {_nice_width_sql('(max(x) - min(x))', 30)} AS width FROM v),
+  b AS (SELECT class, floor(x / width) AS bin, width FROM v CROSS JOIN w)
+SELECT class, bin * width AS bin_start, bin * width + width AS bin_end, count(*) AS count FROM b GROUP BY class, bin, width"""
+
+_DEFAULT_DRAFTED = f"""SELECT * FROM {_P} p WHERE drafted = 1 AND overall_pick BETWEEN 1 AND 60
+    AND ppg BETWEEN 0 AND 35 AND games >= 1"""
+
+DRAFTED_BOARD_SQL = f"""SELECT row_number() OVER (ORDER BY overall_pick NULLS LAST, {_ORDER}) AS position,
+    athlete_display_name AS "Player", team_display_name AS "College", season AS "Season", overall_pick AS "Pick #",
+    draft_round AS "Round", draft_team AS "NBA Team",
+    {', '.join(f'{_round_sql(f, 1)} AS "{f.upper()}"' for f in FEATURES)}, games AS "Games"
+  FROM ({_DEFAULT_DRAFTED}) d"""
+
+_FIRST_PER_NAME = f"""SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY athlete_display_name ORDER BY {_ORDER}) AS rn
+    FROM {_P} p WHERE athlete_display_name IS NOT NULL) f WHERE rn = 1"""
+
+_SIDES = f"""WITH f AS ({_FIRST_PER_NAME}),
+  l AS (SELECT pr.pair_id, pr.player2, {', '.join(f'f.{x} AS l_{x}' for x in FEATURES)} FROM player_pairs pr
+          JOIN f ON pr.scenario_id IS NULL AND f.athlete_display_name = pr.player1
+        UNION ALL
+        SELECT pr.pair_id, pr.player2, {', '.join(f's.{x} AS l_{x}' for x in FEATURES)} FROM player_pairs pr
+          JOIN scenarios s ON pr.scenario_id IS NOT NULL AND s.scenario_id = pr.scenario_id),
+  pairs AS (SELECT l.*, {', '.join(f'f.{x} AS r_{x}' for x in FEATURES)} FROM l JOIN f ON f.athlete_display_name = l.player2)"""
+
+COMPARE_STATS_SQL = _SIDES + " " + " UNION ALL ".join(
+    f"SELECT pair_id, '{x.upper()}' AS stat, l_{x}{_D} AS player1, r_{x}{_D} AS player2 FROM pairs" for x in FEATURES
+)
+
+COMPARE_RADAR_SQL = _SIDES + " " + " UNION ALL ".join(
+    f"SELECT pair_id, '{x.upper()}' AS stat, {_capped(f'l_{x}', FEATURE_CAPS[x])} AS player1, "
+    f"{_capped(f'r_{x}', FEATURE_CAPS[x])} AS player2 FROM pairs"
+    for x in FEATURES
+)
+
+SEARCH_NAMES_SQL = f"""SELECT query_id, CAST(position AS INTEGER) AS position, athlete_display_name FROM (
+  SELECT q.query_id, n.athlete_display_name,
+    row_number() OVER (PARTITION BY q.query_id ORDER BY n.athlete_display_name) AS position
+  FROM name_queries q JOIN ({DISTINCT_NAMES_SQL}) n
+    ON contains(lower(n.athlete_display_name), lower(q.query_text))
+  WHERE q.kind = 'search' AND q.query_text IS NOT NULL) s
+WHERE position <= 100"""
+
+
+def _box_stats_feature(f: str) -> str:
+    return f"""SELECT '{f}' AS feature, CASE WHEN drafted = 1 THEN 'Drafted' ELSE 'Undrafted' END AS draft_status,
+      {f}{_D} AS v FROM {_P} p WHERE games >= 10 AND {f} IS NOT NULL"""
+
+
+CLASS_BOX_STATS_SQL = f"""WITH v AS ({' UNION ALL '.join(_box_stats_feature(f) for f in FEATURES)}),
+  r AS (SELECT *, row_number() OVER (PARTITION BY feature, draft_status ORDER BY v) AS rk,
+          count(*) OVER (PARTITION BY feature, draft_status) AS n FROM v),
+  pos AS (SELECT DISTINCT feature, draft_status, n, q, least(greatest(p * n + 0.5, 1.0), n{_D}) AS h
+          FROM r CROSS JOIN (VALUES ('q1', 0.25), ('median', 0.5), ('q3', 0.75)) t(q, p)),
+  qv AS (SELECT pos.feature, pos.draft_status, pos.n, pos.q,
+           lo.v + (pos.h - floor(pos.h)) * (hi.v - lo.v) AS value
+         FROM pos
+         JOIN r lo ON lo.feature = pos.feature AND lo.draft_status = pos.draft_status AND lo.rk = floor(pos.h)
+         JOIN r hi ON hi.feature = pos.feature AND hi.draft_status = pos.draft_status
+           AND hi.rk = least(floor(pos.h) + 1, pos.n)),
+  s AS (SELECT feature, draft_status, n, max(CASE WHEN q = 'q1' THEN value END) AS q1,
+          max(CASE WHEN q = 'median' THEN value END) AS median, max(CASE WHEN q = 'q3' THEN value END) AS q3
+        FROM qv GROUP BY feature, draft_status, n)
+SELECT s.feature, s.draft_status, s.n, s.q1, s.median, s.q3,
+    min(CASE WHEN v.v >= s.q1 - 1.5 * (s.q3 - s.q1) THEN v.v END) AS lower_whisker,
+    max(CASE WHEN v.v <= s.q3 + 1.5 * (s.q3 - s.q1) THEN v.v END) AS upper_whisker,
+    count(CASE WHEN v.v < s.q1 - 1.5 * (s.q3 - s.q1) OR v.v > s.q3 + 1.5 * (s.q3 - s.q1) THEN 1 END) AS n_outliers
+  FROM s JOIN v ON v.feature = s.feature AND v.draft_status = s.draft_status
+  GROUP BY s.feature, s.draft_status, s.n, s.q1, s.median, s.q3"""

@@ -29,6 +29,19 @@ CASES = {
     "scenario_rows": (serving.scenario_rows, reference_sql.SCENARIO_ROWS_SQL),
     "scenario_radar": (serving.scenario_radar, reference_sql.SCENARIO_RADAR_SQL),
     "scenario_stat_sheet": (serving.scenario_stat_sheet, reference_sql.SCENARIO_STAT_SHEET_SQL),
+    "distinct_names": (serving.distinct_names, reference_sql.DISTINCT_NAMES_SQL),
+    "sorted_names": (serving.sorted_names, reference_sql.SORTED_NAMES_SQL),
+    "feature_max": (serving.feature_max, reference_sql.FEATURE_MAX_SQL),
+    "value_grid": (serving.value_grid, reference_sql.VALUE_GRID_SQL),
+    "radar_profile": (serving.radar_profile, reference_sql.RADAR_PROFILE_SQL),
+    "stat_sheet": (serving.stat_sheet, reference_sql.STAT_SHEET_SQL),
+    "stat_percentiles": (serving.stat_percentiles, reference_sql.STAT_PERCENTILES_SQL),
+    "class_histogram": (serving.class_histogram, reference_sql.CLASS_HISTOGRAM_SQL),
+    "drafted_board": (serving.drafted_board, reference_sql.DRAFTED_BOARD_SQL),
+    "compare_stats": (serving.compare_stats, reference_sql.COMPARE_STATS_SQL),
+    "compare_radar": (serving.compare_radar, reference_sql.COMPARE_RADAR_SQL),
+    "search_names": (serving.search_names, reference_sql.SEARCH_NAMES_SQL),
+    "class_box_stats": (serving.class_box_stats, reference_sql.CLASS_BOX_STATS_SQL),
 }
 
 
