@@ -5,23 +5,29 @@ Here the work is spread like a distributed sort:
 
 1. Fold rows into one row per distinct (group, value) with their weights (partial aggregation, so a value
    held by a third of all rows ships one row per task).
-2. Range-partition the distinct values (Spark samples bounds as for a sort) and pin the partition of each
-   value with a reliable checkpoint, so that a retried task sees the same assignment.
-3. Take running sums inside each range partition.
-4. Add the totals of all earlier partitions of the same group: a table of at most partitions x groups rows.
+2. Split each group's distinct values into ordered buckets at the cut points of a quantile sketch, found
+   by binary search (``Bucketizer``); with very many groups, range-partition them instead and pin the
+   assignment with a reliable checkpoint, so that a retried task sees the same buckets.
+3. Take running sums inside each bucket.
+4. Add the totals of all earlier buckets of the same group: a table of at most buckets x groups rows.
 
-The result is exact; the sampling only affects balance.
+The result is exact; the sketch only affects balance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospectlens.session import reliable_checkpoint
 
+# Most groups whose sketch cut points are listed in the plan; beyond it, values are range-partitioned.
+MAX_LISTED_GROUPS = 64
+# Most ordered buckets per group.
+MAX_BUCKETS = 1024
 # Largest count expanded into positions by one generated array; bigger groups of identical rows are
 # expanded in chunks of this size, spread over tasks.
 POSITION_CHUNK = 1 << 16
@@ -31,6 +37,43 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _bucket_cuts(folded: DataFrame, value: str, groups: list[str], buckets: int) -> list[tuple[tuple, list[float]]] | None:
+    """Sketch cut points per group, or None when there are too many groups to list them in the plan."""
+    levels = [i / buckets for i in range(1, buckets)]
+    accuracy = max(1000, 10 * buckets)
+    if not groups:
+        return [((), folded.approxQuantile(value, levels, 1.0 / accuracy))]
+    sketch = folded.groupBy(*groups).agg(F.percentile_approx(value, levels, accuracy).alias("_cuts"))
+    rows = sketch.limit(MAX_LISTED_GROUPS + 1).collect()
+    if len(rows) > MAX_LISTED_GROUPS:
+        return None
+    return [(tuple(r[g] for g in groups), list(r["_cuts"] or [])) for r in rows]
+
+
+def _with_buckets(folded: DataFrame, value: str, groups: list[str], cuts) -> DataFrame:
+    """Add ``_bucket``: the number of its group's cut points at or below the value (a JVM binary search)."""
+    inputs, outputs, splits, conds = [], [], [], []
+    for i, (key, points) in enumerate(cuts):
+        cond = F.lit(True)
+        for g, k in zip(groups, key):
+            cond = cond & (F.col(g).isNull() if k is None else (F.col(g) == F.lit(k)))
+        df_col = f"_v{i}"
+        folded = folded.withColumn(df_col, F.when(cond, F.col(value).cast("double")))
+        inputs.append(df_col)
+        outputs.append(f"_b{i}")
+        splits.append([float("-inf")] + sorted(set(points)) + [float("inf")])
+        conds.append(cond)
+    bucketed = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=outputs, handleInvalid="keep").transform(folded)
+    bucket = F.coalesce(*[F.when(c, F.col(o)) for c, o in zip(conds, outputs)], F.lit(0.0)).cast("int")
+    return bucketed.withColumn("_bucket", bucket).drop(*inputs, *outputs)
+
+
+def _ranged(folded: DataFrame, value: str, groups: list[str], partitions: int) -> DataFrame:
+    """Add ``_bucket`` as the range partition of each value, pinned by a reliable checkpoint."""
+    ranged = folded.repartitionByRange(partitions, *[F.col(g) for g in groups], F.col(value))
+    return reliable_checkpoint(ranged.withColumn("_bucket", F.spark_partition_id()))
+
+
 def cumulative_counts(
     values: DataFrame,
     value: str,
@@ -40,6 +83,10 @@ def cumulative_counts(
     """One row per distinct non-NULL (groups, value) with, for each weight column w (or a count of rows
     when none is given, named ``n``): ``w`` = sum at that value, ``w_cum`` = sum over values <= it within
     the group, ``w_total`` = sum over the group.
+
+    Values are split into ordered buckets: with few groups, by cut points of a quantile sketch of the
+    distinct values (a deterministic function, so no extra shuffle or checkpoint); with many groups, by a
+    range partitioning pinned by a checkpoint.
     """
     groups = list(groups)
     src = values.where(F.col(value).isNotNull())
@@ -48,28 +95,36 @@ def cumulative_counts(
         weights = ["n"]
     weights = list(weights)
     folded = src.groupBy(*groups, value).agg(*[F.sum(w).alias(w) for w in weights])
-    ranged = folded.repartitionByRange(_partitions(values), *[F.col(g) for g in groups], F.col(value))
-    ranged = reliable_checkpoint(ranged.withColumn("_part", F.spark_partition_id()))
-
-    inside = Window.partitionBy("_part", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.select("*", *[F.sum(w).over(inside).alias(f"_local_{w}") for w in weights])
-
-    part_totals = ranged.groupBy("_part", *groups).agg(*[F.sum(w).alias(f"_pt_{w}") for w in weights])
-    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = min(max(_partitions(values), 8), MAX_BUCKETS)
+    cuts = _bucket_cuts(folded, value, groups, buckets)
+    if cuts is None:
+        bucketed = _ranged(folded, value, groups, _partitions(values))
+    else:
+        bucketed = _with_buckets(folded, value, groups, cuts)
+
+    inside = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local = bucketed.select("*", *[F.sum(w).over(inside).alias(f"_local_{w}") for w in weights])
+
+    bucket_totals = bucketed.groupBy(*groups, "_bucket").agg(*[F.sum(w).alias(f"_pt_{w}") for w in weights])
+    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*groups)
-    offsets = part_totals.select(
-        "_part",
+    # At most buckets x groups rows.
+    offsets = bucket_totals.select(
+        "_bucket",
         *groups,
         *[F.coalesce(F.sum(f"_pt_{w}").over(earlier), F.lit(0)).alias(f"_off_{w}") for w in weights],
         *[F.sum(f"_pt_{w}").over(whole).alias(f"{w}_total") for w in weights],
     )
-    out = local.join(offsets, ["_part", *groups])
+    cond = F.col("l._bucket") == F.col("r._bucket")
+    for g in groups:
+        cond = cond & F.col(f"l.{g}").eqNullSafe(F.col(f"r.{g}"))
+    out = local.alias("l").join(offsets.alias("r"), cond)
     return out.select(
-        *groups,
-        value,
-        *[F.col(w) for w in weights],
-        *[(F.col(f"_off_{w}") + F.col(f"_local_{w}")).alias(f"{w}_cum") for w in weights],
-        *[F.col(f"{w}_total") for w in weights],
+        *[F.col(f"l.{g}").alias(g) for g in groups],
+        F.col(f"l.{value}").alias(value),
+        *[F.col(f"l.{w}").alias(w) for w in weights],
+        *[(F.col(f"r._off_{w}") + F.col(f"l._local_{w}")).alias(f"{w}_cum") for w in weights],
+        *[F.col(f"r.{w}_total").alias(f"{w}_total") for w in weights],
     )
 
 

@@ -228,3 +228,21 @@ def test_board_page_and_search(spark):
     assert board_page(board, 2).count() == 5
     hits = search_board(board, "player 1", {"College": "nor", "PPG": (10.0, 19.0)})
     assert sorted(r["position"] for r in hits.collect()) == [11, 13, 15, 17, 19]
+
+
+@pytest.mark.parametrize("listed_groups", [64, 2])
+def test_grouped_percentiles_both_bucketings(spark, monkeypatch, listed_groups):
+    from prospectlens.operators import cumulative
+
+    monkeypatch.setattr(cumulative, "MAX_LISTED_GROUPS", listed_groups)
+    rows = [(f"g{i % 5}", float((i * 31) % 17) if i % 23 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, v double").withColumn("id", F.monotonically_increasing_id())
+    got = {r["id"]: r["percentile"] for r in percentile_of_rows(df, "v", groups=["g"]).collect()}
+    w = Window.partitionBy("g").orderBy("v")
+    brute = df.where(F.col("v").isNotNull()).withColumn("c", F.cume_dist().over(w) * 100)
+    want = {r["id"]: r["c"] for r in brute.collect()}
+    for k, v in got.items():
+        if k in want:
+            assert v == pytest.approx(want[k], abs=1e-9)
+        else:
+            assert v is None
