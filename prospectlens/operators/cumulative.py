@@ -6,8 +6,9 @@ Here the work is spread like a distributed sort:
 1. Fold rows into one row per distinct (group, value) with their weights (partial aggregation, so a value
    held by a third of all rows ships one row per task).
 2. Split each group's distinct values into ordered buckets at the cut points of a quantile sketch, found
-   by binary search (``Bucketizer``); with very many groups, range-partition them instead and pin the
-   assignment with a reliable checkpoint, so that a retried task sees the same buckets.
+   by binary search (``Bucketizer``) and write them once as a table; with very many groups, range-partition
+   them instead and pin the assignment with a reliable checkpoint. Either way a retried task sees the same
+   buckets and later steps never recompute the fold.
 3. Take running sums inside each bucket.
 4. Add the totals of all earlier buckets of the same group: a table of at most buckets x groups rows.
 
@@ -22,7 +23,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prospectlens.session import reliable_checkpoint
+from prospectlens.session import materialize, reliable_checkpoint
 
 # Most groups whose sketch cut points are listed in the plan; beyond it, values are range-partitioned.
 MAX_LISTED_GROUPS = 64
@@ -85,8 +86,8 @@ def cumulative_counts(
     the group, ``w_total`` = sum over the group.
 
     Values are split into ordered buckets: with few groups, by cut points of a quantile sketch of the
-    distinct values (a deterministic function, so no extra shuffle or checkpoint); with many groups, by a
-    range partitioning pinned by a checkpoint.
+    distinct values (a deterministic function, so no range shuffle); with many groups, by a range
+    partitioning pinned by a checkpoint.
     """
     groups = list(groups)
     src = values.where(F.col(value).isNotNull())
@@ -100,7 +101,8 @@ def cumulative_counts(
     if cuts is None:
         bucketed = _ranged(folded, value, groups, _partitions(values))
     else:
-        bucketed = _with_buckets(folded, value, groups, cuts)
+        # Written once: the running sums, the bucket totals and every caller read it.
+        bucketed = materialize(_with_buckets(folded, value, groups, cuts), "cumulative_buckets")
 
     inside = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = bucketed.select("*", *[F.sum(w).over(inside).alias(f"_local_{w}") for w in weights])
