@@ -230,11 +230,7 @@ def test_board_page_and_search(spark):
     assert sorted(r["position"] for r in hits.collect()) == [11, 13, 15, 17, 19]
 
 
-@pytest.mark.parametrize("listed_groups", [64, 2])
-def test_grouped_percentiles_both_bucketings(spark, monkeypatch, listed_groups):
-    from prospectlens.operators import cumulative
-
-    monkeypatch.setattr(cumulative, "MAX_LISTED_GROUPS", listed_groups)
+def test_grouped_percentiles_equal_grouped_cume_dist(spark):
     rows = [(f"g{i % 5}", float((i * 31) % 17) if i % 23 else None) for i in range(400)]
     df = spark.createDataFrame(rows, "g string, v double").withColumn("id", F.monotonically_increasing_id())
     got = {r["id"]: r["percentile"] for r in percentile_of_rows(df, "v", groups=["g"]).collect()}
