@@ -1,0 +1 @@
+"""Readers of landed feeds and request tables, and sinks for published tables and exports."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed box-score and draft files."""
