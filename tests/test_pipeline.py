@@ -204,3 +204,60 @@ def test_class_histogram_against_python(spark, sf001):
         want[(cls, b)] = want.get((cls, b), 0) + 1
     got = {(x["class"], round(x["bin_start"] / width)): x["count"] for x in serving.class_histogram(spark, sf001).collect()}
     assert got == want
+
+
+def test_approximate_queries_stay_within_their_bounds(spark, sf001):
+    from prospectlens.plans import pipeline
+
+    approx = {r["season"]: r for r in pipeline.approx_distinct_athletes(spark, sf001).collect()}
+    exact = pipeline.played_games(spark, sf001).groupBy("season").agg(
+        F.countDistinct("athlete_id").alias("a"), F.countDistinct("athlete_display_name").alias("n"), F.count(F.lit(1)).alias("r")
+    )
+    for e in exact.collect():
+        a = approx[e["season"]]
+        assert a["rows"] == e["r"]
+        assert abs(a["athletes"] - e["a"]) <= 0.05 * e["a"] and abs(a["names"] - e["n"]) <= 0.05 * e["n"]
+
+    exact_pct = {tuple(r[:6]): r["percentile"] for r in serving.probability_percentiles(spark, sf001).collect()}
+    for r in serving.approx_probability_percentiles(spark, sf001).collect():
+        e = exact_pct[tuple(r[:6])]
+        assert (e is None and r["percentile"] is None) or abs(e - r["percentile"]) <= 1.0
+
+    players = scored_players(spark, sf001).players.where(F.col("games") >= 10)
+    for q in serving.approx_stat_quartiles(spark, sf001).collect():
+        status = F.col("drafted") == 1 if q["draft_status"] == "Drafted" else F.col("drafted") != 1
+        vals = sorted(r[0] for r in players.where(status & F.col(q["feature"]).isNotNull()).select(q["feature"]).collect())
+        n = len(vals)
+        assert q["n"] == n
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == q[name]]
+            assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_lookup_and_pair_semantics(spark, sf001):
+    looks = serving.lookup_players(spark, sf001).collect()
+    names = {r["athlete_display_name"] for r in serving.distinct_names(spark, sf001).collect()}
+    queries = {r["query_id"]: r["query_text"] for r in spark.read.parquet(f"{sf001}/name_queries.parquet").where("kind = 'lookup'").collect()}
+    assert len(looks) == len(queries)
+    for r in looks:
+        assert r["found"] == (queries[r["query_id"]] in names)
+        if not r["found"]:
+            assert r["pred_prob"] == 0.0 and r["athlete_id"] is None
+    pairs = {r["pair_id"]: r for r in spark.read.parquet(f"{sf001}/player_pairs.parquet").collect()}
+    scen = {r["scenario_id"] for r in spark.read.parquet(f"{sf001}/scenarios.parquet").collect()}
+    got = {r["pair_id"] for r in serving.pair_players(spark, sf001).collect()}
+    for pid, p in pairs.items():
+        left = (p["scenario_id"] in scen) if p["scenario_id"] is not None else (p["player1"] in names)
+        assert (pid in got) == (left and p["player2"] in names)
+
+
+def test_scenario_percentiles_against_the_population(spark, sf001):
+    probs = sorted(r[0] for r in scored_players(spark, sf001).players.select("pred_prob").collect() if r[0] is not None)
+    import bisect
+
+    for r in serving.scenario_cards(spark, sf001).collect():
+        if r["pred_prob"] is None:
+            assert r["percentile"] is None and r["stars"] is None
+        else:
+            want = 100.0 * bisect.bisect_right(probs, r["pred_prob"]) / len(probs)
+            assert r["percentile"] == pytest.approx(want, abs=1e-9)
