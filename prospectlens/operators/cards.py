@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from prospectlens.functions.numeric import decimal_text, percent_text, round_half_even
 from prospectlens.functions.ratings import (
-    capped_scale,
     percentile_band,
     rating_band,
     star_label,
@@ -37,7 +36,8 @@ def with_stars(df: DataFrame, percentile: str = "percentile") -> DataFrame:
 
 
 def star_ratings(players: DataFrame) -> DataFrame:
-    return with_stars(probability_percentiles(players))
+    """Identity, probability percentile, stars, label and band of every row."""
+    return with_stars(probability_percentiles(players)).drop("pred_prob")
 
 
 def player_cards(players: DataFrame) -> DataFrame:
@@ -113,7 +113,3 @@ def scenario_stat_sheet(df: DataFrame, ids: Sequence[str]) -> DataFrame:
         lambda f: decimal_text(round_half_even(f, 2)), lambda c: F.lit("N/A"), F.lit("N/A")
     )
     return df.select(*ids, F.inline(entries))
-
-
-def capped(value: Column, feature: str) -> Column:
-    return capped_scale(value, FEATURE_CAPS[feature])

@@ -173,18 +173,23 @@ def fit_logistic(
     for it in range(1, max_iter + 1):
         h, g, dev, p_min, p_max = _newton_terms(train, beta, features, label)
         _check_rank(h, terms)
-        if dev_prev is not None and abs(dev - dev_prev) / (abs(dev) + 0.1) < tol:
+        step = np.linalg.solve(h, g)
+        if not np.all(np.isfinite(step)):
+            raise FitError("the Newton step diverged: the classes are separated")
+        converged = dev_prev is not None and abs(dev - dev_prev) / (abs(dev) + 0.1) < tol
+        beta = beta + step
+        if converged:
+            # The step taken after convergence leaves an error of the order of the previous step squared,
+            # so the estimate is exact to rounding; the information matrix is taken at that estimate.
+            h, g, dev, p_min, p_max = _newton_terms(train, beta, features, label)
+            _check_rank(h, terms)
             if p_min < PROB_EPS or p_max > 1.0 - PROB_EPS:
                 raise FitError(
                     "fitted probabilities are numerically 0 or 1: the classes are separated, so the "
                     "maximum-likelihood estimate does not exist"
                 )
-            cov = np.linalg.inv(h)
-            se = np.sqrt(np.diag(cov))
-            return LogisticFit(terms, tuple(map(float, beta)), tuple(map(float, se)), it - 1, dev, n, n_pos)
-        beta = beta + np.linalg.solve(h, g)
-        if not np.all(np.isfinite(beta)):
-            raise FitError("the Newton step diverged: the classes are separated")
+            se = np.sqrt(np.diag(np.linalg.inv(h)))
+            return LogisticFit(terms, tuple(map(float, beta)), tuple(map(float, se)), it, dev, n, n_pos)
         dev_prev = dev
     raise FitError(f"no convergence within {max_iter} iterations: the classes may be separated")
 

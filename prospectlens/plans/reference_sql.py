@@ -332,3 +332,178 @@ SELECT s.feature, s.draft_status, s.n, s.q1, s.median, s.q3,
     count(CASE WHEN v.v < s.q1 - 1.5 * (s.q3 - s.q1) OR v.v > s.q3 + 1.5 * (s.q3 - s.q1) THEN 1 END) AS n_outliers
   FROM s JOIN v ON v.feature = s.feature AND v.draft_status = s.draft_status
   GROUP BY s.feature, s.draft_status, s.n, s.q1, s.median, s.q3"""
+
+
+# The draft model in SQL: the least-squares start, a fixed number of Newton steps (each an aggregation of
+# X'WX and the score, then a Gauss-Jordan solve unrolled over a one-row table), and the inverse of the
+# final information matrix for the standard errors. Newton converges quadratically, so the fixed count
+# reaches the optimum to rounding.
+NEWTON_STEPS = 12
+_K = len(FEATURES) + 1
+_X = ["1.0"] + list(FEATURES)
+
+
+def _gauss_jordan(prefix: str, source: str, cols: int) -> tuple[list[str], str]:
+    ctes, prev = [], source
+    for k in range(_K):
+        exprs = []
+        for i in range(_K):
+            for j in range(cols):
+                if i == k:
+                    e = f"a_{k}_{j} / a_{k}_{k}"
+                else:
+                    e = f"a_{i}_{j} - a_{i}_{k} * (a_{k}_{j} / a_{k}_{k})"
+                exprs.append(f"{e} AS a_{i}_{j}")
+        name = f"{prefix}_gj{k}"
+        ctes.append(f"{name} AS MATERIALIZED (SELECT {', '.join(exprs)} FROM {prev})")
+        prev = name
+    return ctes, prev
+
+
+def _h(i: int, j: int) -> str:
+    return f"h_{min(i, j)}_{max(i, j)}"
+
+
+def _eta(beta: str) -> str:
+    e = f"{beta}.b0"
+    for i, f in enumerate(FEATURES, start=1):
+        e = f"({e} + {beta}.b{i} * t.{f})"
+    return e
+
+
+def _fit_ctes() -> list[str]:
+    z = "(ln(3.0) + 4.0 / 3.0)"
+    feats = " AND ".join(f"{f} IS NOT NULL" for f in FEATURES)
+    ctes = [
+        f"players AS MATERIALIZED ({LATEST_SEASON_PLAYERS_SQL})",
+        f"t AS MATERIALIZED (SELECT {', '.join(f'{f}{_D} AS {f}' for f in FEATURES)}, drafted{_D} AS y "
+        f"FROM players WHERE drafted IS NOT NULL AND {feats})",
+    ]
+    xs = ["1.0"] + [f"t.{f}" for f in FEATURES]
+    sums = [f"sum({xs[i]} * {xs[j]}) AS h_{i}_{j}" for i in range(_K) for j in range(i, _K)]
+    sums += [f"sum({xs[i]} * CASE WHEN t.y = 1 THEN {z} ELSE -{z} END) AS g_{i}" for i in range(_K)]
+    ctes.append(f"s0 AS MATERIALIZED (SELECT {', '.join(sums)} FROM t)")
+    aug = [f"{_h(i, j)} AS a_{i}_{j}" for i in range(_K) for j in range(_K)] + [f"g_{i} AS a_{i}_{_K}" for i in range(_K)]
+    ctes.append(f"aug0 AS MATERIALIZED (SELECT {', '.join(aug)} FROM s0)")
+    gj, last = _gauss_jordan("start", "aug0", _K + 1)
+    ctes += gj
+    ctes.append(f"beta0 AS MATERIALIZED (SELECT {', '.join(f'a_{i}_{_K} AS b{i}' for i in range(_K))} FROM {last})")
+
+    def information(m: int, beta: str) -> str:
+        eta = _eta(beta)
+        p = f"CASE WHEN e.eta >= 0 THEN 1.0 / (1.0 + exp(-abs(e.eta))) ELSE exp(-abs(e.eta)) / (1.0 + exp(-abs(e.eta))) END"
+        ex = ["1.0"] + [f"e.{f}" for f in FEATURES]
+        inner = f"SELECT t.*, {eta} AS eta FROM t CROSS JOIN {beta}"
+        sums = [f"sum(q.w * {ex[i].replace('e.', 'q.')} * {ex[j].replace('e.', 'q.')}) AS h_{i}_{j}" for i in range(_K) for j in range(i, _K)]
+        sums += [f"sum((q.y - q.p) * {ex[i].replace('e.', 'q.')}) AS g_{i}" for i in range(_K)]
+        probs = f"SELECT e.*, {p} AS p, ({p}) * (1.0 - ({p})) AS w FROM ({inner}) e"
+        return f"s{m} AS MATERIALIZED (SELECT {', '.join(sums)} FROM ({probs}) q)"
+
+    for m in range(1, NEWTON_STEPS + 1):
+        prev = f"beta{m - 1}"
+        ctes.append(information(m, prev))
+        ctes.append(f"aug{m} AS MATERIALIZED (SELECT {', '.join(aug)} FROM s{m})")
+        gj, last = _gauss_jordan(f"step{m}", f"aug{m}", _K + 1)
+        ctes += gj
+        upd = ", ".join(f"{prev}.b{i} + {last}.a_{i}_{_K} AS b{i}" for i in range(_K))
+        ctes.append(f"beta{m} AS MATERIALIZED (SELECT {upd} FROM {prev} CROSS JOIN {last})")
+    final = f"beta{NEWTON_STEPS}"
+    ctes.append(information(NEWTON_STEPS + 1, final))
+    inv = [f"{_h(i, j)} AS a_{i}_{j}" for i in range(_K) for j in range(_K)]
+    inv += [f"{1.0 if i == j else 0.0} AS a_{i}_{_K + j}" for i in range(_K) for j in range(_K)]
+    ctes.append(f"auginv AS MATERIALIZED (SELECT {', '.join(inv)} FROM s{NEWTON_STEPS + 1})")
+    gj, last = _gauss_jordan("inverse", "auginv", 2 * _K)
+    ctes += gj
+    ctes.append(f"model AS MATERIALIZED (SELECT {final}.*, {', '.join(f'sqrt({last}.a_{i}_{_K + i}) AS se{i}' for i in range(_K))} "
+                f"FROM {final} CROSS JOIN {last})")
+    return ctes
+
+
+_FIT = _fit_ctes()
+
+
+def _prob(alias: str) -> str:
+    e = "model.b0"
+    for i, f in enumerate(FEATURES, start=1):
+        e = f"({e} + model.b{i} * {alias}.{f})"
+    return f"1.0 / (1.0 + exp(-{e}))"
+
+
+def _with_scored(body: str) -> str:
+    scored = f"scored AS MATERIALIZED (SELECT p.*, {_prob('p')} AS pred_prob FROM players p CROSS JOIN model)"
+    return "WITH " + ",\n".join(_FIT + [scored]) + "\n" + body
+
+
+FIT_DRAFT_MODEL_SQL = _with_scored(
+    " UNION ALL ".join(f"SELECT '{t}' AS term, b{i} AS coefficient, se{i} AS std_error FROM model" for i, t in enumerate(("intercept", *FEATURES)))
+)
+
+SCORE_PLAYERS_SQL = _with_scored("SELECT * FROM scored")
+
+SCORE_SCENARIOS_SQL = _with_scored(f"SELECT s.scenario_id, {_prob('s')} AS pred_prob FROM scenarios s CROSS JOIN model")
+
+_PCT = f"""SELECT {_IDENTITY}, drafted, draft_round, draft_team, pred_prob,
+    CASE WHEN pred_prob IS NULL THEN NULL ELSE
+      100.0{_D} * count(pred_prob) OVER (ORDER BY pred_prob NULLS LAST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+      / count(pred_prob) OVER () END AS percentile
+  FROM scored"""
+
+PROBABILITY_PERCENTILES_SQL = _with_scored(f"SELECT {_IDENTITY}, pred_prob, percentile FROM ({_PCT}) x")
+
+
+def _stars_sql(p: str) -> tuple[str, str]:
+    tiers = [(99.5, 5.0, "Elite / Lottery Lock"), (99.3, 4.5, "Lottery Range"), (99.0, 4.0, "First Round"),
+             (98.5, 3.5, "Late First / Early Second"), (97.5, 3.0, "Second Round"), (96.0, 2.5, "Fringe Draftable"),
+             (93.0, 2.0, "On the Radar"), (85.0, 1.5, "Long Shot")]
+    stars = "CAST(CASE WHEN " + p + " IS NULL THEN NULL " + " ".join(f"WHEN {p} >= {t} THEN {s}" for t, s, _ in tiers) + " ELSE 1.0 END AS DOUBLE)"
+    label = "CASE WHEN " + p + " IS NULL THEN NULL " + " ".join(f"WHEN {p} >= {t} THEN '{lab}'" for t, _, lab in tiers) + " ELSE 'Unlikely' END"
+    return stars, label
+
+
+_STARS, _LABEL = _stars_sql("percentile")
+_RATED = f"""SELECT *, {_STARS} AS stars, {_LABEL} AS label FROM ({_PCT}) x"""
+_BAND = "CASE WHEN stars IS NULL THEN NULL WHEN stars >= 4 THEN 'high' WHEN stars >= 3 THEN 'mid' ELSE 'low' END"
+
+STAR_RATINGS_SQL = _with_scored(f"SELECT {_IDENTITY}, percentile, stars, label, {_BAND} AS band FROM ({_RATED}) r")
+
+PLAYER_CARDS_SQL = _with_scored(
+    f"""SELECT {_IDENTITY}, {_round_sql('percentile', 1)} AS percentile_1dp, stars, label, {_BAND} AS band,
+    CASE WHEN drafted = 1 THEN 'drafted' ELSE 'not drafted' END AS status,
+    CASE WHEN drafted = 1 THEN draft_round END AS draft_round, CASE WHEN drafted = 1 THEN draft_team END AS draft_team
+  FROM ({_RATED}) r"""
+)
+
+_DEFAULT_VIEW = "drafted = 1 AND overall_pick BETWEEN 1 AND 60 AND ppg BETWEEN 0 AND 35 AND games >= 1"
+
+EXPLORER_FILTER_SQL = _with_scored(f"SELECT * FROM scored WHERE {_DEFAULT_VIEW}")
+
+EXPLORER_KPIS_SQL = _with_scored(
+    f"SELECT count(*) AS n_rows, {_round_sql('avg(ppg)', 1)} AS avg_ppg, {_round_sql('avg(pred_prob) * 100.0', 1)} AS avg_prob_pct "
+    f"FROM scored WHERE {_DEFAULT_VIEW}"
+)
+
+BASE_RATE_SQL = _with_scored(f"SELECT count(*) AS n_players, {_round_sql(f'avg(drafted{_D}) * 100.0', 2)} AS drafted_pct FROM scored")
+
+_TRAIN = "SELECT * FROM scored WHERE drafted IS NOT NULL AND " + " AND ".join(f"{f} IS NOT NULL" for f in FEATURES)
+
+ACCURACY_SQL = _with_scored(
+    f"SELECT avg(CASE WHEN (CASE WHEN pred_prob > 0.5 THEN 1 ELSE 0 END) = drafted THEN 1.0 ELSE 0.0 END) AS accuracy, "
+    f"count(*) AS n_rows FROM ({_TRAIN}) tr"
+)
+
+ROC_AUC_SQL = _with_scored(
+    f"""SELECT sum(pos * (neg_below + neg / 2.0)) / (max(n_pos){_D} * max(n_neg)) AS auc, max(n_pos) AS n_pos, max(n_neg) AS n_neg
+  FROM (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY pred_prob ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below,
+          sum(pos) OVER () AS n_pos, sum(neg) OVER () AS n_neg
+        FROM (SELECT pred_prob, sum(CASE WHEN drafted = 1 THEN 1 ELSE 0 END) AS pos, sum(CASE WHEN drafted = 0 THEN 1 ELSE 0 END) AS neg
+              FROM ({_TRAIN}) tr GROUP BY pred_prob) d) c"""
+)
+
+MIN_GAMES_COHORT_SQL = _with_scored(
+    "SELECT *, CASE WHEN drafted = 1 THEN 'Drafted' ELSE 'Undrafted' END AS draft_status FROM scored WHERE games >= 10"
+)
+
+FIRST_PER_NAME_SQL = _with_scored(
+    f"""SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY athlete_display_name ORDER BY {_ORDER}) AS rn
+    FROM scored WHERE athlete_display_name IS NOT NULL) f WHERE rn = 1"""
+)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from prospectlens.plans import pipeline, reference_sql, serving
+from prospectlens.plans import model, pipeline, reference_sql, serving
 
 CASES = {
     "load_box_scores": (pipeline.load_box_scores, reference_sql.LOAD_BOX_SCORES_SQL),
@@ -42,6 +42,19 @@ CASES = {
     "compare_radar": (serving.compare_radar, reference_sql.COMPARE_RADAR_SQL),
     "search_names": (serving.search_names, reference_sql.SEARCH_NAMES_SQL),
     "class_box_stats": (serving.class_box_stats, reference_sql.CLASS_BOX_STATS_SQL),
+    "fit_draft_model": (model.fit_draft_model, reference_sql.FIT_DRAFT_MODEL_SQL),
+    "score_players": (model.score_players, reference_sql.SCORE_PLAYERS_SQL),
+    "score_scenarios": (serving.score_scenarios, reference_sql.SCORE_SCENARIOS_SQL),
+    "probability_percentiles": (serving.probability_percentiles, reference_sql.PROBABILITY_PERCENTILES_SQL),
+    "star_ratings": (serving.star_ratings, reference_sql.STAR_RATINGS_SQL),
+    "player_cards": (serving.player_cards, reference_sql.PLAYER_CARDS_SQL),
+    "explorer_filter": (serving.explorer_filter, reference_sql.EXPLORER_FILTER_SQL),
+    "explorer_kpis": (serving.explorer_kpis, reference_sql.EXPLORER_KPIS_SQL),
+    "base_rate": (model.base_rate, reference_sql.BASE_RATE_SQL),
+    "accuracy": (model.accuracy, reference_sql.ACCURACY_SQL),
+    "roc_auc": (model.roc_auc, reference_sql.ROC_AUC_SQL),
+    "min_games_cohort": (serving.min_games_cohort, reference_sql.MIN_GAMES_COHORT_SQL),
+    "first_per_name": (serving.first_per_name, reference_sql.FIRST_PER_NAME_SQL),
 }
 
 
