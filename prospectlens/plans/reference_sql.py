@@ -507,3 +507,84 @@ FIRST_PER_NAME_SQL = _with_scored(
     f"""SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY athlete_display_name ORDER BY {_ORDER}) AS rn
     FROM scored WHERE athlete_display_name IS NOT NULL) f WHERE rn = 1"""
 )
+
+_ALL_VIEW = "ppg BETWEEN 0 AND 35 AND games >= 1"
+
+PROSPECT_BOARD_SQL = _with_scored(
+    f"""SELECT row_number() OVER (ORDER BY pred_prob DESC NULLS LAST, {_ORDER}) AS position,
+    athlete_display_name AS "Player", team_display_name AS "College", season AS "Season",
+    CASE WHEN drafted = 1 THEN 'Yes' ELSE 'No' END AS "Drafted",
+    {', '.join(f'{_round_sql(f, 1)} AS "{f.upper()}"' for f in FEATURES)}, games AS "Games"
+  FROM scored WHERE {_ALL_VIEW}"""
+)
+
+_FIRSTS = f"""SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY athlete_display_name ORDER BY {_ORDER}) AS rn
+    FROM scored WHERE athlete_display_name IS NOT NULL) f WHERE rn = 1"""
+
+LOOKUP_PLAYERS_SQL = _with_scored(
+    f"""SELECT q.query_id, f.athlete_display_name IS NOT NULL AS found, f.season, f.athlete_id, f.athlete_display_name,
+    f.team_display_name, f.draft_season, f.overall_pick,
+    CASE WHEN f.athlete_display_name IS NOT NULL THEN f.pred_prob ELSE 0.0 END AS pred_prob
+  FROM name_queries q LEFT JOIN ({_FIRSTS}) f ON f.athlete_display_name = q.query_text WHERE q.kind = 'lookup'"""
+)
+
+REQUEST_KPIS_SQL = _with_scored(
+    f"""SELECT r.request_id, count(s.ppg) AS n_rows, {_round_sql('avg(s.ppg)', 1)} AS avg_ppg,
+    {_round_sql('avg(s.pred_prob) * 100.0', 1)} AS avg_prob_pct
+  FROM board_requests r LEFT JOIN scored s ON s.ppg BETWEEN r.ppg_min AND r.ppg_max AND s.games >= r.min_games AND (
+      (r.view = 'drafted' AND s.drafted = 1 AND s.overall_pick BETWEEN r.pick_min AND r.pick_max
+        AND (r.draft_round IS NULL OR s.draft_round = r.draft_round)
+        AND (r.draft_year IS NULL OR s.draft_season = r.draft_year))
+      OR (r.view = 'all' AND (r.draft_year IS NULL OR s.season = r.draft_year)))
+  GROUP BY r.request_id"""
+)
+
+
+def _probe_share(expr: str, column: str) -> str:
+    return (
+        f"CASE WHEN {expr} IS NULL THEN NULL ELSE 100.0{_D} * (SELECT count(*) FROM scored q WHERE q.{column} <= {expr}) "
+        f"/ (SELECT count({column}) FROM scored q) END"
+    )
+
+
+_STARS_S, _LABEL_S = _stars_sql("percentile")
+
+SCENARIO_CARDS_SQL = _with_scored(
+    f"""SELECT scenario_id, pred_prob, percentile, {_round_sql('percentile', 1)} AS percentile_1dp, {_STARS_S} AS stars,
+    {_LABEL_S} AS label, CASE WHEN percentile IS NULL THEN NULL WHEN {_STARS_S} >= 4 THEN 'high'
+      WHEN {_STARS_S} >= 3 THEN 'mid' ELSE 'low' END AS band
+  FROM (SELECT scenario_id, pred_prob, {_probe_share('x.pred_prob', 'pred_prob')} AS percentile
+        FROM (SELECT s.scenario_id, {_prob('s')} AS pred_prob FROM scenarios s CROSS JOIN model) x) y"""
+)
+
+PROBE_PERCENTILES_SQL = _with_scored(
+    " UNION ALL ".join(
+        [
+            f"SELECT scenario_id, 'pred_prob' AS stat, pred_prob AS value, {_probe_share('x.pred_prob', 'pred_prob')} AS percentile "
+            f"FROM (SELECT s.scenario_id, {_prob('s')} AS pred_prob FROM scenarios s CROSS JOIN model) x"
+        ]
+        + [f"SELECT scenario_id, '{f}' AS stat, {f}{_D} AS value, {_probe_share(f's.{f}', f)} AS percentile FROM scenarios s" for f in FEATURES]
+    )
+)
+
+_SIDE = ["name", "team", "season", *FEATURES, "prob"]
+
+
+def _side_cols(alias: str, prefix: str, scenario: bool) -> str:
+    if scenario:
+        vals = ["'Custom Player'", "'N/A'", "NULL::INTEGER", *[f"{alias}.{f}{_D}" for f in FEATURES], _prob(alias)]
+    else:
+        vals = [f"{alias}.athlete_display_name", f"{alias}.team_display_name", f"{alias}.season",
+                *[f"{alias}.{f}{_D}" for f in FEATURES], f"{alias}.pred_prob"]
+    return ", ".join(f"{v} AS {prefix}_{c}" for v, c in zip(vals, _SIDE))
+
+
+PAIR_PLAYERS_SQL = _with_scored(
+    f"""SELECT l.pair_id, {', '.join(f'l.player1_{c}' for c in _SIDE)}, {_side_cols('r', 'player2', False)}
+  FROM (SELECT pr.pair_id, pr.player2, {_side_cols('f', 'player1', False)} FROM player_pairs pr
+          JOIN ({_FIRSTS}) f ON pr.scenario_id IS NULL AND f.athlete_display_name = pr.player1
+        UNION ALL
+        SELECT pr.pair_id, pr.player2, {_side_cols('s', 'player1', True)} FROM player_pairs pr
+          JOIN scenarios s ON pr.scenario_id IS NOT NULL AND s.scenario_id = pr.scenario_id CROSS JOIN model) l
+  JOIN ({_FIRSTS}) r ON r.athlete_display_name = l.player2"""
+)

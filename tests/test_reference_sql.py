@@ -55,6 +55,12 @@ CASES = {
     "roc_auc": (model.roc_auc, reference_sql.ROC_AUC_SQL),
     "min_games_cohort": (serving.min_games_cohort, reference_sql.MIN_GAMES_COHORT_SQL),
     "first_per_name": (serving.first_per_name, reference_sql.FIRST_PER_NAME_SQL),
+    "prospect_board": (serving.prospect_board, reference_sql.PROSPECT_BOARD_SQL),
+    "lookup_players": (serving.lookup_players, reference_sql.LOOKUP_PLAYERS_SQL),
+    "request_kpis": (serving.request_kpis, reference_sql.REQUEST_KPIS_SQL),
+    "scenario_cards": (serving.scenario_cards, reference_sql.SCENARIO_CARDS_SQL),
+    "probe_percentiles": (serving.probe_percentiles, reference_sql.PROBE_PERCENTILES_SQL),
+    "pair_players": (serving.pair_players, reference_sql.PAIR_PLAYERS_SQL),
 }
 
 
