@@ -588,3 +588,87 @@ PAIR_PLAYERS_SQL = _with_scored(
           JOIN scenarios s ON pr.scenario_id IS NOT NULL AND s.scenario_id = pr.scenario_id CROSS JOIN model) l
   JOIN ({_FIRSTS}) r ON r.athlete_display_name = l.player2"""
 )
+
+
+def _swept_prob(alias: str, feature: str) -> str:
+    e = "model.b0"
+    for i, f in enumerate(FEATURES, start=1):
+        x = "g.value" if f == feature else f"{alias}.{f}"
+        e = f"({e} + model.b{i} * {x})"
+    return f"(1.0 / (1.0 + exp(-{e}))) * 100.0"
+
+
+_GRID = f"""SELECT feature, step, CASE WHEN step = 49 THEN 1.2 * max_value ELSE step * ((1.2 * max_value) / 49) END AS value
+  FROM (SELECT {' UNION ALL SELECT '.join(f"'{f}' AS feature, max({f}){_D} AS max_value FROM scored" for f in FEATURES)}) m
+  CROSS JOIN (SELECT CAST(range AS INTEGER) AS step FROM range(50)) s"""
+
+SENSITIVITY_SWEEP_SQL = _with_scored(
+    f"""SELECT {', '.join(f'p.{c}' for c in _IDENTITY.split(', '))}, g.step, g.value, {_swept_prob('p', 'ppg')} AS prob_pct,
+    p.ppg{_D} AS current_value, p.pred_prob * 100.0 AS current_prob_pct
+  FROM scored p CROSS JOIN ({_GRID}) g CROSS JOIN model WHERE g.feature = 'ppg'"""
+)
+
+SCENARIO_SENSITIVITY_SWEEP_SQL = _with_scored(
+    " UNION ALL ".join(
+        f"""SELECT s.scenario_id, g.feature, g.step, g.value, {_swept_prob('s', f)} AS prob_pct, s.{f}{_D} AS current_value,
+    ({_prob('s')}) * 100.0 AS current_prob_pct
+  FROM scenarios s CROSS JOIN ({_GRID}) g CROSS JOIN model WHERE g.feature = '{f}'"""
+        for f in FEATURES
+    )
+)
+
+def _side_rating(side: int) -> str:
+    share = _probe_share(f"pp.player{side}_prob", "pred_prob")
+    return f"{share} AS player{side}_percentile"
+
+
+_PAIR_CTE = "pairs AS MATERIALIZED (" + PAIR_PLAYERS_SQL[PAIR_PLAYERS_SQL.rindex("SELECT l.pair_id"):] + ")"
+
+
+def _with_pairs(body: str) -> str:
+    scored = f"scored AS MATERIALIZED (SELECT p.*, {_prob('p')} AS pred_prob FROM players p CROSS JOIN model)"
+    return "WITH " + ",\n".join(_FIT + [scored, _PAIR_CTE]) + "\n" + body
+
+
+def _rated_side(side: int) -> str:
+    p = f"player{side}_percentile"
+    stars, label = _stars_sql(p)
+    band = f"CASE WHEN {p} IS NULL THEN NULL WHEN {stars} >= 4 THEN 'high' WHEN {stars} >= 3 THEN 'mid' ELSE 'low' END"
+    return f"player{side}_name, player{side}_team, {p}, {stars} AS player{side}_stars, {label} AS player{side}_label, {band} AS player{side}_band"
+
+
+COMPARE_RATINGS_SQL = _with_pairs(
+    f"""SELECT pair_id, {_rated_side(1)}, {_rated_side(2)}
+  FROM (SELECT pp.*, {_side_rating(1)}, {_side_rating(2)} FROM pairs pp) r"""
+)
+
+
+def _diff_row(metric: str, a: str, b: str, d: str) -> str:
+    return f"SELECT pair_id, '{metric}' AS metric, {a} AS player1, {b} AS player2, {d} AS difference FROM pairs"
+
+
+COMPARE_DIFFERENCES_SQL = _with_pairs(
+    " UNION ALL ".join(
+        [
+            _diff_row(
+                "Draft Probability",
+                f"{decimal_text_sql(_round_sql('player1_prob * 100.0', 1))} || '%'",
+                f"{decimal_text_sql(_round_sql('player2_prob * 100.0', 1))} || '%'",
+                f"{decimal_text_sql(_round_sql('(player1_prob - player2_prob) * 100.0', 1))} || ' pp'",
+            )
+        ]
+        + [
+            _diff_row(
+                FEATURE_LABELS[f],
+                decimal_text_sql(_round_sql(f"player1_{f}", 1)),
+                decimal_text_sql(_round_sql(f"player2_{f}", 1)),
+                decimal_text_sql(_round_sql(f"(player1_{f} - player2_{f})", 1)),
+            )
+            for f in FEATURES
+        ]
+        + [
+            _diff_row("Season", "CAST(player1_season AS VARCHAR)", "CAST(player2_season AS VARCHAR)", "'-'"),
+            _diff_row("Team", "player1_team", "player2_team", "'-'"),
+        ]
+    )
+)

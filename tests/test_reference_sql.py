@@ -61,6 +61,10 @@ CASES = {
     "scenario_cards": (serving.scenario_cards, reference_sql.SCENARIO_CARDS_SQL),
     "probe_percentiles": (serving.probe_percentiles, reference_sql.PROBE_PERCENTILES_SQL),
     "pair_players": (serving.pair_players, reference_sql.PAIR_PLAYERS_SQL),
+    "sensitivity_sweep": (serving.sensitivity_sweep, reference_sql.SENSITIVITY_SWEEP_SQL),
+    "scenario_sensitivity_sweep": (serving.scenario_sensitivity_sweep, reference_sql.SCENARIO_SENSITIVITY_SWEEP_SQL),
+    "compare_ratings": (serving.compare_ratings, reference_sql.COMPARE_RATINGS_SQL),
+    "compare_differences": (serving.compare_differences, reference_sql.COMPARE_DIFFERENCES_SQL),
 }
 
 
