@@ -672,3 +672,45 @@ COMPARE_DIFFERENCES_SQL = _with_pairs(
         ]
     )
 )
+
+_EXPORT_FEATURES = ", ".join(f'{f} AS "{f.upper()}"' for f in FEATURES)
+
+EXPORT_DRAFTED_CSV_SQL = _with_scored(
+    f"""SELECT athlete_display_name AS "Player", team_display_name AS "College", season AS "Season", overall_pick AS "Pick",
+    draft_round AS "Round", draft_team AS "NBA_Team", {_EXPORT_FEATURES}, games AS "Games", pred_prob AS "Pred_Prob"
+  FROM scored WHERE {_DEFAULT_VIEW}"""
+)
+
+EXPORT_ALL_CSV_SQL = _with_scored(
+    f"""SELECT athlete_display_name AS "Player", team_display_name AS "College", season AS "Season", drafted AS "Drafted",
+    {_EXPORT_FEATURES}, games AS "Games", pred_prob AS "Pred_Prob"
+  FROM scored WHERE {_ALL_VIEW}"""
+)
+
+PROBABILITY_HISTOGRAM_SQL = _with_scored(
+    f"""SELECT bin * width AS bin_start, bin * width + width AS bin_end, count(*) AS count FROM (
+    SELECT floor(pred_prob / width) AS bin, width FROM scored
+      CROSS JOIN (SELECT {_nice_width_sql('(max(pred_prob) - min(pred_prob))', 50)} AS width FROM scored WHERE pred_prob IS NOT NULL) w
+    WHERE pred_prob IS NOT NULL) b GROUP BY bin, width"""
+)
+
+ROC_CURVE_SQL = _with_scored(
+    f"""SELECT pred_prob AS threshold,
+    (n_pos - (pos_cum - pos)){_D} / n_pos AS tpr, (n_neg - (neg_cum - neg)){_D} / n_neg AS fpr, pos AS n_pos_at, neg AS n_neg_at
+  FROM (SELECT pred_prob, pos, neg,
+          sum(pos) OVER (ORDER BY pred_prob ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pos_cum,
+          sum(neg) OVER (ORDER BY pred_prob ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS neg_cum,
+          sum(pos) OVER () AS n_pos, sum(neg) OVER () AS n_neg
+        FROM (SELECT pred_prob, sum(CASE WHEN drafted = 1 THEN 1 ELSE 0 END) AS pos, sum(CASE WHEN drafted = 0 THEN 1 ELSE 0 END) AS neg
+              FROM ({_TRAIN}) tr GROUP BY pred_prob) d) c"""
+)
+
+_STAT_ORDER = " ".join(f"WHEN '{f}' THEN {i}" for i, f in enumerate(FEATURES))
+
+RANK_PLAYER_STRENGTHS_SQL = f"""WITH r AS (SELECT *, row_number() OVER () AS _row FROM {_P} p),
+  s AS ({' UNION ALL '.join(
+      f"SELECT {_IDENTITY}, _row, '{f}' AS stat, CASE WHEN {f} IS NULL THEN NULL ELSE (100.0{_D} * (SELECT count(*) FROM {_P} q WHERE q.{f} <= r.{f})) / (SELECT count({f}) FROM {_P} q) END AS percentile FROM r"
+      for f in FEATURES)})
+SELECT {_IDENTITY}, stat, percentile,
+    CAST(row_number() OVER (PARTITION BY _row ORDER BY percentile DESC NULLS LAST, CASE stat {_STAT_ORDER} END) AS INTEGER) AS strength_rank
+  FROM s"""

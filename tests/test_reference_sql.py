@@ -65,6 +65,11 @@ CASES = {
     "scenario_sensitivity_sweep": (serving.scenario_sensitivity_sweep, reference_sql.SCENARIO_SENSITIVITY_SWEEP_SQL),
     "compare_ratings": (serving.compare_ratings, reference_sql.COMPARE_RATINGS_SQL),
     "compare_differences": (serving.compare_differences, reference_sql.COMPARE_DIFFERENCES_SQL),
+    "export_drafted_csv": (serving.export_drafted_csv, reference_sql.EXPORT_DRAFTED_CSV_SQL),
+    "export_all_csv": (serving.export_all_csv, reference_sql.EXPORT_ALL_CSV_SQL),
+    "probability_histogram": (serving.probability_histogram, reference_sql.PROBABILITY_HISTOGRAM_SQL),
+    "roc_curve": (model.roc_curve, reference_sql.ROC_CURVE_SQL),
+    "rank_player_strengths": (serving.rank_player_strengths, reference_sql.RANK_PLAYER_STRENGTHS_SQL),
 }
 
 
