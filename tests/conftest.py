@@ -85,7 +85,7 @@ def _norm(v):
             return ("null",)
         if math.isinf(v):
             return ("inf", v > 0)
-        return ("n", float(f"{v:.9g}"))
+        return ("n", float(v))
     if isinstance(v, int):
         return ("n", float(v))
     if isinstance(v, dt.datetime):
@@ -109,11 +109,21 @@ def rows_of_duck(con, sql: str, columns) -> list[tuple]:
     return sorted(tuple(_norm(row[i]) for i in idx) for row in rel.fetchall())
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    if a[0] == "n" and b[0] == "n":
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def _sort_key(row: tuple) -> tuple:
+    return tuple((c[0], float(f"{c[1]:.6g}")) if c[0] == "n" else c for c in row)
+
+
 def assert_same_rows(df, con, sql: str) -> None:
-    """The Spark result equals the DuckDB result as a multiset of rows (floats to 9 digits)."""
+    """The Spark result equals the DuckDB result as a multiset of rows; numbers agree to 1e-9 relative."""
     columns = df.columns
-    got = rows_of_spark(df, columns)
-    want = rows_of_duck(con, sql, columns)
+    got = sorted(rows_of_spark(df, columns), key=_sort_key)
+    want = sorted(rows_of_duck(con, sql, columns), key=_sort_key)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     for g, w in zip(got, want):
-        assert g == w, f"first differing row:\n spark {g}\n sql   {w}"
+        assert all(_close(a, b) for a, b in zip(g, w)), f"first differing row:\n spark {g}\n sql   {w}"
