@@ -116,7 +116,7 @@ def _close(a: tuple, b: tuple) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((c[0], float(f"{c[1]:.6g}")) if c[0] == "n" else c for c in row)
+    return tuple((c[0], round(c[1], 6)) if c[0] == "n" else c for c in row)
 
 
 def assert_same_rows(df, con, sql: str) -> None:
