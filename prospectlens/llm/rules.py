@@ -110,4 +110,7 @@ def judge(documents: DataFrame, rules: dict[str, Column] | None = None, id_colum
     rejected = F.col("base_failed")
     for name in cascade_order(counted, rules, id_column=id_column):
         rejected = rejected | F.coalesce(rules[name], F.lit(False))
-    return counted.withColumn("base_failed", base_failed()).withColumn("kept", ~rejected)
+    # A filter on a column that is not deterministic stays above it; else the optimiser would repeat all steps of the
+    # counts within the filter, once for each time that they are used.
+    here = F.monotonically_increasing_id() >= 0
+    return counted.withColumn("base_failed", base_failed()).withColumn("kept", here & ~rejected)
