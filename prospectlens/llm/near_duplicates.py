@@ -7,8 +7,8 @@ number of shingles in their longest common subsequence over the number in either
 similarity of the sets, and equals it where no passage was moved.
 
 Exact copies are one document from the start. Within a bucket of equal sketches, documents are compared with one
-pivot rather than with each other. Further rounds compare the classes that a bucket still holds, by other members and
-another pivot, until a round finds no link.
+pivot rather than with each other, in the first round only with the pivot that they share most buckets with. Further
+rounds compare the classes that a bucket still holds, by other members and another pivot, until a round finds no link.
 """
 
 from __future__ import annotations
@@ -205,14 +205,17 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         order = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id")
         speakers = current.groupBy("bucket", "root").agg(F.min(order).alias("one"))
         pivots = speakers.groupBy("bucket").agg(F.min("one").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-        pairs = speakers.join(pivots, "bucket").where("one != pivot")
-        pairs = pairs.select(F.greatest("one.id", "pivot.id").alias("a"), F.least("one.id", "pivot.id").alias("b")).distinct()
+        pairs = speakers.join(pivots, "bucket").where("one != pivot").select("one.id", F.col("pivot.id").alias("pivot"))
+        if classes is None:  # most copies find their class through the pivot that they meet most often
+            met = pairs.groupBy("id", "pivot").agg(F.count("*").alias("n"))
+            pairs = met.groupBy("id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot"))
+        pairs = pairs.select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "candidate-pairs")
         tested = pairs if tested is None else tested.unionByName(pairs)
         found = materialize(_linked(pairs, hashed), "links")
-        if found.isEmpty():
+        if found.isEmpty() and turn > 0:
             break
         links = found if links is None else links.unionByName(found)
         classes = components(links)
