@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,6 +93,9 @@ def approx_roc_auc(
     """
     lab = _labelled(scored_train, score, label).where(F.col("score").isNotNull())
     cuts = quantile_cuts(lab, "score", bins, relative_error)
+    # Each cut value has a bin of its own, so rows tied on it never share one with the scores just above.
+    after = {math.nextafter(cut, math.inf): level for cut, level in cuts}
+    cuts = sorted({**after, **dict(cuts)}.items())
     binned = _bucketed(lab, "score", cuts, "_bin").groupBy("_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     # At most ``bins`` rows, so a single ordered window over them is bounded.
     w = Window.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)

@@ -24,8 +24,11 @@ from prospectlens.functions.ratings import feature_label
 from prospectlens.schemas import FEATURES
 from prospectlens.session import materialize
 
-# Machine epsilon times ten: a fitted probability this close to 0 or 1 counts as numerically 0 or 1.
-PROB_EPS = 10 * np.finfo(float).eps
+# Largest part of the largest coefficient by which the last step may change any: for separated classes, steps never
+# fall below a few hundredths of it.
+STEP_RATIO = 1e-6
+# Deviance per row below which the model fits all labels perfectly, so the classes are separated.
+SEPARATED_DEVIANCE = 1e-9
 # Eigenvalue ratio of the scaled information matrix below which features count as collinear.
 COLLINEAR_RATIO = 1e-12
 
@@ -100,15 +103,13 @@ def _newton_terms(train: DataFrame, beta: np.ndarray, features: Sequence[str], l
     for i in range(k):
         aggs.append(F.sum((F.col("y") - F.col("p")) * F.col(f"x{i}")).alias(f"g{i}"))
     aggs.append(F.sum(2.0 * (softplus(F.col("eta")) - F.col("y") * F.col("eta"))).alias("dev"))
-    aggs.append(F.min("p").alias("p_min"))
-    aggs.append(F.max("p").alias("p_max"))
     row = frame.agg(*aggs).collect()[0]
     h = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
             h[i, j] = h[j, i] = row[f"h{i}_{j}"]
     g = np.array([row[f"g{i}"] for i in range(k)])
-    return h, g, float(row["dev"]), float(row["p_min"]), float(row["p_max"])
+    return h, g, float(row["dev"])
 
 
 def _least_squares_start(train: DataFrame, features: Sequence[str], label: str) -> tuple[np.ndarray, int, int]:
@@ -161,7 +162,8 @@ def fit_logistic(
 ) -> LogisticFit:
     """Fit P(label = 1) = 1 / (1 + e^-(b0 + sum b_j x_j)) by maximum likelihood on complete rows.
 
-    Converged when the relative change in deviance falls below ``tol``; standard errors are the square
+    Converged when the relative change in deviance falls below ``tol`` and the Newton step is negligible, which it
+    never becomes for separated classes; an extreme row does not disturb that. Standard errors are the square
     roots of the diagonal of the inverse information matrix at the estimate.
     """
     terms = ("intercept", *features)
@@ -171,23 +173,21 @@ def fit_logistic(
     beta, n, n_pos = _least_squares_start(train, features, label)
     dev_prev = None
     for it in range(1, max_iter + 1):
-        h, g, dev, p_min, p_max = _newton_terms(train, beta, features, label)
+        h, g, dev = _newton_terms(train, beta, features, label)
+        if dev < SEPARATED_DEVIANCE * n:
+            raise FitError("the classes are separated: the maximum-likelihood estimate does not exist")
         _check_rank(h, terms)
         step = np.linalg.solve(h, g)
         if not np.all(np.isfinite(step)):
             raise FitError("the Newton step diverged: the classes are separated")
-        converged = dev_prev is not None and abs(dev - dev_prev) / (abs(dev) + 0.1) < tol
         beta = beta + step
+        settled = np.max(np.abs(step)) <= STEP_RATIO * max(1.0, float(np.max(np.abs(beta))))
+        converged = settled and dev_prev is not None and abs(dev - dev_prev) / (abs(dev) + 0.1) < tol
         if converged:
             # The step taken after convergence leaves an error of the order of the previous step squared,
             # so the estimate is exact to rounding; the information matrix is taken at that estimate.
-            h, g, dev, p_min, p_max = _newton_terms(train, beta, features, label)
+            h, g, dev = _newton_terms(train, beta, features, label)
             _check_rank(h, terms)
-            if p_min < PROB_EPS or p_max > 1.0 - PROB_EPS:
-                raise FitError(
-                    "fitted probabilities are numerically 0 or 1: the classes are separated, so the "
-                    "maximum-likelihood estimate does not exist"
-                )
             se = np.sqrt(np.diag(np.linalg.inv(h)))
             return LogisticFit(terms, tuple(map(float, beta)), tuple(map(float, se)), it, dev, n, n_pos)
         dev_prev = dev

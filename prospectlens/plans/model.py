@@ -17,7 +17,8 @@ from prospectlens.sources.tables import Bundle, bundle_root, load_bundle, publis
 
 
 def _bundle_name(data_dir: str) -> str:
-    path = os.path.abspath(data_dir)
+    # a URI names the same folder wherever the job is started
+    path = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     return os.path.basename(path.rstrip("/")) + "-" + hashlib.sha1(path.encode()).hexdigest()[:10]
 
 

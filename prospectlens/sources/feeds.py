@@ -8,12 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospectlens import schemas as S
 
 
+#: Text that holds a decimal number. A cast alone would also take Java's own forms, such as '12d' and '0x1p3'.
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+class MissingColumnError(ValueError):
+    """Raised when no file of a landed table has a column that its declared schema names."""
+
+
 class EmptyFeedError(RuntimeError):
     """Raised when a feed that the job cannot run without yields no rows."""
 
@@ -22,19 +31,36 @@ def read_table(spark: SparkSession, path: str | Sequence[str], schema, fmt: str
     """Read a landed table with its declared schema.
 
     ``path`` may list several landed files or folders (for example one per season or draft year); they are
-    read as one multi-path scan, stacked by column name, with columns a file lacks read as NULL.
+    read as one multi-path scan, stacked by column name, with columns a file lacks read as NULL. A column that all
+    files lack is an error, since its values would silently be lost.
     """
     paths = [path] if isinstance(path, str) else list(path)
+    if fmt == "parquet":
+        _require_columns(spark, paths, schema.fieldNames())
     return spark.read.schema(schema).format(fmt).load(paths)
 
 
+def _require_columns(spark: SparkSession, paths: list[str], names: list[str]) -> None:
+    missing = set(names)
+    for merge in (False, True):  # one footer is enough if it has all columns
+        try:
+            missing -= set(spark.read.option("mergeSchema", merge).parquet(*paths).columns)
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # no file at all: an empty table
+                return
+            raise
+        if not missing:
+            return
+    raise MissingColumnError(f"no file of {', '.join(paths)} has {', '.join(sorted(missing))}")
+
+
 def whole_number(text: Column | str) -> Column:
     """Parse text holding a number into an int, truncating toward zero: ' 12.7' -> 12.
 
     Empty text, 'N/A', infinities and anything else that is not a finite number give NULL.
     """
     c = F.col(text) if isinstance(text, str) else text
-    d = F.trim(c).try_cast("double")
+    d = F.when(F.trim(c).rlike(DECIMAL_NUMBER), F.trim(c)).try_cast("double")
     finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) != float("inf"))
     return F.when(finite, d.try_cast("int"))
 

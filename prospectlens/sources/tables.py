@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +52,9 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     try:
         runs = spark.read.parquet(f"{root}/players").select("run_id").distinct()
         row = runs.agg(F.max("run_id").alias("r")).first()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row["r"] if row else None
 
@@ -104,6 +107,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)  # a quoted name can hold a line break
         .option("positiveInf", "Infinity")
         .option("negativeInf", "-Infinity")
         .csv(path)

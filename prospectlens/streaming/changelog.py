@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +37,9 @@ def read_log(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
     try:
         return spark.read.schema(full).parquet(table)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

@@ -18,7 +18,7 @@ from prospectlens.functions.names import name_key
 from prospectlens.operators.games import played_games
 from prospectlens.operators.rollup import MEAN_ORDER, RATIOS, ratio_of_sums
 from prospectlens.schemas import BOX_SCORES, FEATURE_SOURCE, SEASON_KEYS, SEASON_STATS_COLUMNS, SEASONS
-from prospectlens.streaming.changelog import current_rows, write_batch
+from prospectlens.streaming.changelog import current_rows, read_log, write_batch
 from prospectlens.streaming.ingest import landed_stream
 
 SEASON_STATS_SCHEMA = T.StructType(
@@ -80,7 +80,7 @@ def start_season_rollup(
     def sink(changed: DataFrame, batch_id: int) -> None:
         write_batch(finalise(changed), table, batch_id)
         if on_batch is not None:
-            on_batch(spark.read.parquet(table).where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
+            on_batch(read_log(spark, table, SEASON_STATS_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
 
     writer = rollup_stream(spark, landing, max_files).writeStream.outputMode("update").foreachBatch(sink)
     writer = writer.option("checkpointLocation", checkpoint)

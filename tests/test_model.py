@@ -60,6 +60,20 @@ def test_separation_fails(spark):
         fit_logistic(df, features=["x"])
 
 
+def test_extreme_row_does_not_stop_the_fit(spark):
+    rows = [(float(i % 5), int((i * 7) % 11 < 2 + i % 5)) for i in range(4000)]
+    fit = fit_logistic(spark.createDataFrame([*rows, (100.0, 1)], SCHEMA), features=["x"])
+    usual = fit_logistic(spark.createDataFrame(rows, SCHEMA), features=["x"])
+    assert fit.coefficients[1] == pytest.approx(usual.coefficients[1], rel=0.01)
+
+
+def test_approximate_auc_of_tied_scores(spark):
+    rows = [(0.5, int(i % 100 == 0)) for i in range(4000)] + [(0.5 + 1e-6 * i, 1) for i in range(1, 60)]
+    scored = spark.createDataFrame(rows, "pred_prob double, drafted int")
+    exact = evaluation.roc_auc(scored).first()["auc"]
+    assert abs(evaluation.approx_roc_auc(scored).first()["auc"] - exact) <= 0.001
+
+
 def test_collinear_features_fail(spark):
     rows = [(float(i % 7), float(2 * (i % 7)), int(i % 3 == 0)) for i in range(40)]
     df = spark.createDataFrame(rows, "a double, b double, drafted int")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_comparison import assert_same_rows, duck
 from prospectlens.plans import model, pipeline, reference_sql, serving
 
 CASES = {
