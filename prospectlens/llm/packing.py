@@ -22,6 +22,8 @@ from prospectlens.llm.chunks import tokenizer_encoder
 
 #: Tokens that a task gathers before it packs them.
 WINDOW_TOKENS = 1 << 21
+#: The needs of an example of which nothing is left: more than any sequence has room for.
+GONE = 1e18
 #: Texts that are tokenised together.
 TEXTS_AT_ONCE = 256
 
@@ -92,13 +94,13 @@ def pack(examples: list[Example], limits: Limits) -> Iterator[list[Piece]]:
             room -= (length, 1, example.loss(length))
             sequence.append(_take(example, length))
             rest = len(example.ids) - example.start
-            needs[best] = (rest, 1, example.loss(rest)) if rest else np.inf
+            needs[best] = (rest, 1, example.loss(rest)) if rest else GONE
             left -= not rest
         yield sequence
 
 
 def _largest(needs: np.ndarray) -> int:
-    return int(np.where(np.isfinite(needs[:, 0]), needs[:, 0], -1).argmax())
+    return int(np.where(needs[:, 0] < GONE, needs[:, 0], -1).argmax())
 
 
 def in_powers_of_two(sequence: list[Piece]) -> Iterator[list[Piece]]:
