@@ -8,7 +8,7 @@ similarity of the sets, and equals it where no passage was moved.
 
 Exact copies are one document from the start. Within a bucket of equal sketches, documents are compared with one
 pivot rather than with each other, in the first round only with the pivot that they share most buckets with. Further
-rounds compare the classes that a bucket still holds, by other members and another pivot, until a round finds no link.
+rounds compare the classes that a bucket still holds, by other members and other pivots, until a round finds no link.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 #: Sketches per document, and shingles in each. Documents of similarity 0.8 share one with a chance of 0.9999.
 SKETCHES, SHINGLES_IN_SKETCH = 16, 3
+#: Pivots that a class meets in each bucket per round, after the first round.
+PIVOTS_IN_ROUND = 3
 SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 SEEDS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype="u8") * np.uint64(2) + np.uint64(1)
 
@@ -195,17 +197,20 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     candidates = members.select("id").distinct()
     hashed = materialize(_hashed_words(rows.join(candidates, "id", "left_semi")).dropDuplicates(["id"]), "hashed-words")
 
-    links, classes, tested, turn = None, None, None, 0
+    classes, tested, turn = None, None, 0
     while True:
         if classes is None:
             current = members.withColumn("root", F.col("id"))
         else:
             roots = classes.withColumnRenamed("node", "id")
             current = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        order = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id")
-        speakers = current.groupBy("bucket", "root").agg(F.min(order).alias("one"))
-        pivots = speakers.groupBy("bucket").agg(F.min("one").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-        pairs = speakers.join(pivots, "bucket").where("one != pivot").select("one.id", F.col("pivot.id").alias("pivot"))
+        turns = range(turn, turn + (1 if classes is None else PIVOTS_IN_ROUND))
+        orders = {t: F.struct(F.xxhash64("id", F.lit(t)).alias("order"), "id") for t in turns}
+        speakers = current.groupBy("bucket", "root").agg(*[F.min(order).alias(f"one{t}") for t, order in orders.items()])
+        pivots = speakers.groupBy("bucket").agg(*[F.min(f"one{t}").alias(f"pivot{t}") for t in turns])
+        meetings = [F.struct(F.col(f"one{t}.id").alias("id"), F.col(f"pivot{t}.id").alias("pivot")) for t in turns]
+        pairs = speakers.join(pivots, "bucket").select(F.explode(F.array(*meetings)).alias("pair")).select("pair.*")
+        pairs = pairs.where("id != pivot")
         if classes is None:  # most copies find their class through the pivot that they meet most often
             met = pairs.groupBy("id", "pivot").agg(F.count("*").alias("n"))
             pairs = met.groupBy("id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot"))
@@ -217,9 +222,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         found = materialize(_linked(pairs, hashed), "links")
         if found.isEmpty() and turn > 0:
             break
-        links = found if links is None else links.unionByName(found)
-        classes = components(links)
-        turn += 1
+        if classes is not None:
+            found = found.unionByName(classes.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        classes = components(found)
+        turn = turns.stop
 
     known = sketched.select("id", "copy").join(firsts.select("copy", "first"), "copy")
     if classes is not None:
