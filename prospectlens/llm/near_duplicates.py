@@ -9,6 +9,7 @@ similarity of the sets, and equals it where no passage was moved.
 Exact copies are one document from the start. Within a bucket of equal sketches, documents are compared with one
 pivot rather than with each other, in the first round only with the pivot that they share most buckets with. Further
 rounds compare the classes that a bucket still holds, by other members and other pivots, until a round finds no link.
+Each of them meets twice as many pivots as the one before, so that the last links of a large group take few rounds.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 #: Sketches per document, and shingles in each. Documents of similarity 0.8 share one with a chance of 0.9999.
 SKETCHES, SHINGLES_IN_SKETCH = 16, 3
-#: Pivots that a class meets in each bucket per round, after the first round.
-PIVOTS_IN_ROUND = 3
+#: Pivots that a class meets in each bucket in the second round; later rounds double the number.
+PIVOTS_IN_SECOND_ROUND = 3
 SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 SEEDS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype="u8") * np.uint64(2) + np.uint64(1)
 
@@ -67,9 +68,8 @@ def labelled(sequence: np.ndarray) -> np.ndarray:
     return np.where(before > 0, _mix(sequence + before), sequence)
 
 
-def sketches(text: str) -> list[int]:
-    """The order min-hash sketches of a text, each as one number; equal numbers make two documents candidates."""
-    sequence = labelled(shingles(words(text)))
+def sketches(sequence: np.ndarray) -> list[int]:
+    """The order min-hash sketches of labelled shingles, each as one number; equal ones make two documents candidates."""
     if not len(sequence):
         return []
     size, found = min(SHINGLES_IN_SKETCH, len(sequence)), []
@@ -147,10 +147,15 @@ def components(links: DataFrame) -> DataFrame:
 def _sketched(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([sketches(text) for text in batch.column(2).to_pylist()], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], ["id", "copy", "sketches"])
+            sizes, found = [], []
+            for text in batch.column(2).to_pylist():
+                sequence = labelled(shingles(words(text)))
+                sizes.append(len(sequence))
+                found.append(sketches(sequence))
+            made = [pa.array(sizes, "int64"), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *made], ["id", "copy", "size", "sketches"])
 
-    return documents.select("id", "copy", "text").mapInArrow(run, "id long, copy string, sketches array<long>")
+    return documents.select("id", "copy", "text").mapInArrow(run, "id long, copy string, size long, sketches array<long>")
 
 
 def _hashed_words(documents: DataFrame) -> DataFrame:
@@ -188,29 +193,39 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     rows = documents.select(F.col(id_column).cast("long").alias("id"), text.alias("text"))
     rows = rows.where(F.col("id").isNotNull()).withColumn("copy", F.md5("text"))
     sketched = materialize(_sketched(rows), "sketches")
-    firsts = sketched.groupBy("copy").agg(F.min("id").alias("first"), F.min("sketches").alias("sketches"))
+    firsts = sketched.groupBy("copy").agg(F.min("id").alias("first"), F.min("size").alias("size"), F.min("sketches").alias("sketches"))
     firsts = materialize(firsts, "distinct-texts")
 
-    placed = firsts.select(F.col("first").alias("id"), F.explode("sketches").alias("bucket")).distinct()
+    placed = firsts.select(F.col("first").alias("id"), "size", F.explode("sketches").alias("bucket")).distinct()
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = materialize(placed.join(shared, "bucket"), "buckets")
     candidates = members.select("id").distinct()
     hashed = materialize(_hashed_words(rows.join(candidates, "id", "left_semi")).dropDuplicates(["id"]), "hashed-words")
 
-    classes, tested, turn = None, None, 0
+    # texts of too different sizes cannot be similar enough
+    sizes_fit = F.least("size", "pivot_size") >= LEAST_SIMILARITY * F.greatest("size", "pivot_size") - 1e-6
+    classes, tested, turn, n_pivots = None, None, 0, 1
     while True:
         if classes is None:
             current = members.withColumn("root", F.col("id"))
         else:
             roots = classes.withColumnRenamed("node", "id")
             current = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        turns = range(turn, turn + (1 if classes is None else PIVOTS_IN_ROUND))
-        orders = {t: F.struct(F.xxhash64("id", F.lit(t)).alias("order"), "id") for t in turns}
+        turns = range(turn, turn + n_pivots)
+        orders = {t: F.struct(F.xxhash64("id", F.lit(t)).alias("order"), "id", "size") for t in turns}
         speakers = current.groupBy("bucket", "root").agg(*[F.min(order).alias(f"one{t}") for t, order in orders.items()])
         pivots = speakers.groupBy("bucket").agg(*[F.min(f"one{t}").alias(f"pivot{t}") for t in turns])
-        meetings = [F.struct(F.col(f"one{t}.id").alias("id"), F.col(f"pivot{t}.id").alias("pivot")) for t in turns]
+        meetings = [
+            F.struct(
+                F.col(f"one{t}.id").alias("id"),
+                F.col(f"one{t}.size").alias("size"),
+                F.col(f"pivot{t}.id").alias("pivot"),
+                F.col(f"pivot{t}.size").alias("pivot_size"),
+            )
+            for t in turns
+        ]
         pairs = speakers.join(pivots, "bucket").select(F.explode(F.array(*meetings)).alias("pair")).select("pair.*")
-        pairs = pairs.where("id != pivot")
+        pairs = pairs.where("id != pivot").where(sizes_fit)
         if classes is None:  # most copies find their class through the pivot that they meet most often
             met = pairs.groupBy("id", "pivot").agg(F.count("*").alias("n"))
             pairs = met.groupBy("id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot"))
@@ -225,7 +240,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         if classes is not None:
             found = found.unionByName(classes.select(F.col("node").alias("a"), F.col("root").alias("b")))
         classes = components(found)
-        turn = turns.stop
+        turn, n_pivots = turns.stop, 2 * n_pivots if turn else PIVOTS_IN_SECOND_ROUND
 
     known = sketched.select("id", "copy").join(firsts.select("copy", "first"), "copy")
     if classes is not None:
