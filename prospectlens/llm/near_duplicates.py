@@ -6,10 +6,11 @@ shingles *in the same order*. Documents with an equal sketch are candidates. The
 number of shingles in their longest common subsequence over the number in either of them; it never exceeds the
 similarity of the sets, and equals it where no passage was moved.
 
-Exact copies are one document from the start. Within a bucket of equal sketches, documents are compared with one
-pivot rather than with each other, in the first round only with the pivot that they share most buckets with. Further
-rounds compare the classes that a bucket still holds, by other members and other pivots, until a round finds no link.
-Each of them meets twice as many pivots as the one before, so that the last links of a large group take few rounds.
+Exact copies are one document from the start. Large groups are then merged by a few comparisons: within a bucket of equal
+sketches, documents meet some pivots rather than one another. What is left is compared in full. Two similar documents
+share one of their rarest shingles, whatever the order of rarity, so every pair of documents of different classes that
+share such a shingle, and whose sizes and places allow the similarity, is aligned. Thus no link between two classes
+depends on which of their members met before.
 """
 
 from __future__ import annotations
@@ -22,14 +23,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prospectlens.llm.samples import bounded_sample
 from prospectlens.session import materialize
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 #: Sketches per document, and shingles in each. Documents of similarity 0.8 share one with a chance of 0.9999.
 SKETCHES, SHINGLES_IN_SKETCH = 16, 3
-#: Pivots that a class meets in each bucket in the second round; later rounds double the number.
-PIVOTS_IN_SECOND_ROUND = 3
+#: Pivots that a class meets in each bucket, by round.
+PIVOTS = (1, 3)
+#: Documents that show which shingles are common, and how many common ones are told apart.
+SAMPLE, COMMON_SHINGLES = 4000, 200_000
+#: Documents of a rare shingle that one task compares with the others.
+DOCUMENTS_AT_ONCE = 2000
+#: One in so many of the pairs that are left is aligned before the others.
+EARLY_PAIRS = 10
+#: Links that are put together in memory; more are put together by joins.
+LINKS_IN_MEMORY = 200_000
 SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 SEEDS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype="u8") * np.uint64(2) + np.uint64(1)
 
@@ -120,12 +130,32 @@ def similarity(one: np.ndarray, other: np.ndarray, least: float = LEAST_SIMILARI
     return length / (total - length) if length >= needed - 1e-9 else 0.0
 
 
+def _components_in_memory(links: DataFrame) -> DataFrame:
+    root: dict[int, int] = {}
+
+    def find(node: int) -> int:
+        while (above := root.get(node, node)) != node:
+            root[node] = root.get(above, above)
+            node = above
+        return node
+
+    table = links.select("a", "b").toArrow()
+    for a, b in zip(table["a"].to_pylist(), table["b"].to_pylist(), strict=True):
+        one, other = find(a), find(b)
+        root[max(one, other)] = min(one, other)
+    nodes = [node for node, above in root.items() if node != above]
+    made = pa.table({"node": pa.array(nodes, "int64"), "root": pa.array(map(find, nodes), "int64")})
+    return links.sparkSession.createDataFrame(made)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (columns ``a`` and ``b``): ``node`` and ``root``, the smallest node it reaches.
 
-    Alternates large and small stars: every node points its larger neighbours, then its smaller ones, to the smallest.
-    Roots themselves are not listed.
+    Many links are put together by large and small stars in turn: every node points its larger neighbours, then its
+    smaller ones, to the smallest. Roots themselves are not listed.
     """
+    if links.count() <= LINKS_IN_MEMORY:
+        return _components_in_memory(links)
 
     def to_smallest(edges: DataFrame) -> DataFrame:
         return edges.groupBy("a").agg(F.min("b").alias("least"))
@@ -183,6 +213,72 @@ def _linked(pairs: DataFrame, hashed: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
+def _common_shingles(hashed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several documents of a sample hold, in order, and how many do."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for written in batch.column(0).to_pylist():
+                sequence = labelled(shingles(np.frombuffer(written, "<u4")))
+                yield pa.RecordBatch.from_arrays([pa.array(sequence.astype("i8"))], ["shingle"])
+
+    sample = bounded_sample(hashed, SAMPLE, "id").select("words")
+    counted = sample.mapInArrow(run, "shingle long").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    most = counted.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect()
+    found = np.array([tuple(row) for row in most], "i8").reshape(-1, 2)
+    found = found[np.argsort(found[:, 0].astype("u8"))]
+    return found[:, 0].astype("u8"), found[:, 1]
+
+
+def rarest(sequence: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The rarest of some labelled shingles, rarest first: so many that every similar document holds one of them."""
+    often = np.zeros(len(sequence), "i8")
+    if len(common):
+        place = np.minimum(np.searchsorted(common, sequence), len(common) - 1)
+        often = np.where(common[place] == sequence, counts[place], 0)
+    least_shared = int(np.ceil(LEAST_SIMILARITY * len(sequence) - 1e-6))
+    return sequence[np.lexsort((sequence, often))][: len(sequence) - least_shared + 1]
+
+
+def _rare_shingles(hashed: DataFrame, common: np.ndarray, counts: np.ndarray) -> DataFrame:
+    """A row for each of the rarest shingles of every document, with its place among them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, root, written in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                sequence = labelled(shingles(np.frombuffer(written, "<u4")))
+                found = rarest(sequence, common, counts).astype("i8")
+                same = [np.full(len(found), value) for value in (doc, root, len(sequence))]
+                columns = [pa.array(c, "int64") for c in (*same, found, np.arange(len(found)))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "root", "size", "shingle", "place"])
+
+    return hashed.select("id", "root", "words").mapInArrow(run, "id long, root long, size long, shingle long, place long")
+
+
+def _shared_shingles(hashed: DataFrame) -> DataFrame:
+    """The rarest shingles of every document that one with another ``root`` has among its rarest too."""
+    rare = materialize(_rare_shingles(hashed, *_common_shingles(hashed)), "rare-shingles")
+    held = rare.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n"))
+    parts = F.ceil(F.col("n") / DOCUMENTS_AT_ONCE).alias("parts")
+    return rare.drop("root").join(held.where("least < most").select("shingle", parts), "shingle")
+
+
+def _pairs_of_classes(shared: DataFrame, one_in: int) -> DataFrame:
+    """One in so many of the pairs (``a`` and ``b``) of documents with another ``root`` that can be similar enough."""
+    # of the first shingle that two documents share, all others that they share come later in both
+    needed = LEAST_SIMILARITY / (1 + LEAST_SIMILARITY)
+    small = shared.where(F.col("size") - F.col("place") >= 2 * needed * F.col("size") - 1e-6)
+    small = small.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).alias("small")
+    large = shared.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("large")
+    one, other = ({k: F.col(f"{side}.{k}") for k in ("id", "root", "size", "place", "shingle", "part")} for side in ("small", "large"))
+    fits = F.least(one["size"] - one["place"], other["size"] - other["place"]) >= needed * (one["size"] + other["size"]) - 1e-6
+    in_order = (one["size"] < other["size"]) | ((one["size"] == other["size"]) & (one["id"] < other["id"]))
+    meets = (one["shingle"] == other["shingle"]) & (one["part"] == other["part"]) & (one["root"] != other["root"])
+    chosen = F.pmod(F.xxhash64(one["id"], other["id"]), F.lit(one_in)) == 0
+    pairs = small.join(large, meets & in_order & fits & chosen)
+    return pairs.select(F.greatest(one["id"], other["id"]).alias("a"), F.least(one["id"], other["id"]).alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id`` and ``class_id`` of every row: documents of a class are linked by copies and near copies.
 
@@ -204,13 +300,21 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     # texts of too different sizes cannot be similar enough
     sizes_fit = F.least("size", "pivot_size") >= LEAST_SIMILARITY * F.greatest("size", "pivot_size") - 1e-6
-    classes, tested, turn, n_pivots = None, None, 0, 1
-    while True:
+    classes, tested, turn = None, None, 0
+
+    def with_roots(rows: DataFrame) -> DataFrame:
         if classes is None:
-            current = members.withColumn("root", F.col("id"))
-        else:
-            roots = classes.withColumnRenamed("node", "id")
-            current = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+            return rows.withColumn("root", F.col("id"))
+        return rows.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+
+    def merged(pairs: DataFrame) -> DataFrame:
+        found = materialize(_linked(pairs, hashed), "links")
+        if classes is not None:
+            found = found.unionByName(classes.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        return components(found)
+
+    for n_pivots in PIVOTS:
+        current = with_roots(members)
         turns = range(turn, turn + n_pivots)
         orders = {t: F.struct(F.xxhash64("id", F.lit(t)).alias("order"), "id", "size") for t in turns}
         speakers = current.groupBy("bucket", "root").agg(*[F.min(order).alias(f"one{t}") for t, order in orders.items()])
@@ -234,19 +338,16 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "candidate-pairs")
         tested = pairs if tested is None else tested.unionByName(pairs)
-        found = materialize(_linked(pairs, hashed), "links")
-        if found.isEmpty() and turn > 0:
-            break
-        if classes is not None:
-            found = found.unionByName(classes.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        classes = components(found)
-        turn, n_pivots = turns.stop, 2 * n_pivots if turn else PIVOTS_IN_SECOND_ROUND
+        classes, turn = merged(pairs), turns.stop
+    shared = materialize(_shared_shingles(with_roots(hashed)), "shared-shingles")
+    for one_in in (EARLY_PAIRS, 1):  # a few of the pairs merge most classes, which spares the others between them
+        pairs = _pairs_of_classes(with_roots(shared), one_in).join(tested, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "candidate-pairs")
+        tested = tested.unionByName(pairs)
+        classes = merged(pairs)
 
     known = sketched.select("id", "copy").join(firsts.select("copy", "first"), "copy")
-    if classes is not None:
-        known = known.join(classes.withColumnRenamed("node", "first"), "first", "left")
-    else:
-        known = known.withColumn("root", F.lit(None).cast("long"))
+    known = known.join(classes.withColumnRenamed("node", "first"), "first", "left")
     known = known.select(F.col("id").alias("doc_id"), F.coalesce("root", "first").alias("class_id"))
     missing = documents.where(F.col(id_column).isNull()).select(
         F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("class_id")

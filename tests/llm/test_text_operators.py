@@ -220,6 +220,32 @@ def test_near_duplicates_against_brute_force(spark, documents):
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_one_pair_joins_two_large_classes(spark):
+    """Two stars of edited copies, whose centres are the only similar pair between them."""
+    chance = random.Random(8)
+    one = made_up_text(chance, 200).split()
+
+    def edited(text: list[str], places: list[int]) -> list[str]:
+        return [f"edit{chance.randrange(10**9)}" if i in places else word for i, word in enumerate(text)]
+
+    other = edited(one, [20, 70, 120, 170])
+    free = [i for i in range(5, 195, 10) if min(abs(i - k) for k in (20, 70, 120, 170)) >= 5]
+    texts = [edited(centre, chance.sample(free, 3)) for centre in (one, other) for _ in range(250)]
+    texts = [" ".join(text) for text in [*texts[:17], one, *texts[17:], other]]
+    hashed = [near_duplicates.words(text) for text in texts]
+    assert near_duplicates.similarity(hashed[17], hashed[-1]) >= 0.8
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates.near_duplicates(rows).collect()} == {0}
+
+
+def test_components_in_memory_equal_those_of_joins(spark, monkeypatch):
+    chance = random.Random(6)
+    links = spark.createDataFrame([(chance.randrange(300), chance.randrange(300)) for _ in range(170)], "a long, b long")
+    in_memory = {tuple(row) for row in near_duplicates.components(links).collect()}
+    monkeypatch.setattr(near_duplicates, "LINKS_IN_MEMORY", 0)
+    assert {tuple(row) for row in near_duplicates.components(links).collect()} == in_memory
+
+
 def test_moved_passages_do_not_align():
     one = list(range(40))
     assert near_duplicates.aligned(one, one, 5) == 40
