@@ -15,7 +15,13 @@ EMAIL = r"[\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 PHONE = r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)"
 DATE = r"(?<![\d.])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+#: Four groups of four digits. A last number of three or four digits may belong to the card or stand beside it.
+FOURS = "|".join(rf"\d{{4}}(?:{sign}\d{{4}}){{3}}(?:{sign}\d{{3,4}}(?![ ./-]?\d))?" for sign in " -")
+#: Other usual groups, and an unbroken run.
+GROUPS = "|".join(sign.join(rf"\d{{{n}}}" for n in sizes) for sizes in ((4, 6, 5), (4, 6, 4), (4, 3, 3, 3), (6, 13)) for sign in " -")
+USUAL_CARD = rf"(?:{FOURS}|{GROUPS}|\d{{13,19}})(?!\d)"
+#: Unusual groups end where a card in a usual form, an address or a date begins.
+CARD = rf"(?<!\d)(?:{USUAL_CARD}|\d(?:\d|[ -](?!{USUAL_CARD})\d){{12,18}}(?![./]?\d))"
 ANY = "|".join([EMAIL, ADDRESS, PHONE, DATE, CARD])
 #: Half-rounds of the network.
 ROUNDS = 8
@@ -82,6 +88,20 @@ def _let(value: Column, use) -> Column:
 
 
 def _card(found: Column, key: str) -> Column:
+    """A number beside four groups of four digits stays as it is, if they are valid without it."""
+
+    def valid(written: Column) -> Column:
+        return check_sum(F.regexp_replace(written, r"\D", ""), doubled=1) % 10 == 0
+
+    five_groups = found.rlike(r"^\d{4}(?:[ -]\d{4}){3}[ -]\d{3,4}$")
+    first, last = F.substring(found, 1, 19), F.substring(found, 6, 19)
+    begin = F.when(five_groups & (F.length(found) == 24) & ~valid(first), 6).otherwise(1)
+    card = F.when(begin == 6, last).when(five_groups & valid(first), first).otherwise(found)
+    before = F.when(begin == 6, F.substring(found, 1, 5)).otherwise("")
+    return _let(card, lambda c: F.concat(before, _card_alone(c, key), F.substr(found, F.length(before) + F.length(c) + 1)))
+
+
+def _card_alone(found: Column, key: str) -> Column:
     def change(digits: Column) -> Column:
         head = permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
         whole = _let(head, lambda h: F.concat(h, F.pmod(-check_sum(h, doubled=0), F.lit(10)).cast("string")))

@@ -170,6 +170,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [m.text for m in made[3:]] == texts[3:] and made[2].n_values == 3
 
 
+def test_cards_beside_other_numbers(spark):
+    card, grouped = "4485275742308327", "4485 2757 4230 8327"  # made up for this test
+    around = ["{} 12/27", "no 12 {}", "{} 123", "{}", "2024 {}", "{} 2024", "{} 10.0.0.1"]
+    texts = [form.format(written) for written in (card, grouped) for form in around] + ["44852757 42308327", f"{card} {card}"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(pseudonyms.pseudonymised(F.col("text"), "k").alias("m"))
+    made = [r.m for r in rows.collect()]
+    changed = made[3].text
+    in_groups = " ".join(changed[i : i + 4] for i in range(0, 16, 4))
+    assert changed != card
+    for new, written in ((made[:7], changed), (made[7:14], in_groups)):
+        assert [m.text for m in new[:6]] == [form.format(written) for form in around[:6]]
+        assert new[6].text.startswith(f"{written} ") and "10.0.0.1" not in new[6].text and new[6].n_values == 2
+    assert [m.text for m in made[14:]] == [f"{changed[:8]} {changed[8:]}", f"{changed} {changed}"]
+
+
 def test_digit_permutation_is_one_to_one(spark):
     digits = F.lpad(F.col("id").cast("string"), 3, "0")
     changed = {r[0] for r in spark.range(1000).select(pseudonyms.permuted_digits(digits, "k", "test")).collect()}
