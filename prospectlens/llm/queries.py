@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospectlens.llm import byte_pairs, grades, near_duplicates, neighbours, packing, pseudonyms, rules, secrets, token_files, warc
+from prospectlens.llm import byte_pairs, grades, near_duplicates, neighbours, packing, pseudonyms, rules, secrets, token_counts, token_files, warc
 from prospectlens.plans.scored import table_path
 from prospectlens.session import run_folder
 
@@ -15,6 +15,8 @@ from prospectlens.session import run_folder
 LEAST_SHARED_BYTES = 1000
 #: Least probability of the highest grade for a document to be kept.
 LEAST_TOP_GRADE = 0.5
+#: Tokens that a model reads at once.
+CONTEXT_TOKENS = 2048
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -127,3 +129,14 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str, key: str = "docum
     changed = pseudonyms.pseudonymised(F.col("text"), key)
     documents = _table(spark, data_dir, "documents").select("doc_id", changed.alias("made"))
     return documents.select("doc_id", "made.text", "made.n_values")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a model's context."""
+    path = _tokenizer("word_bpe_49k.json", tokenizer_dir)
+    counted = token_counts.with_token_counts(_table(spark, data_dir, "documents").select("doc_id", "text"), path)
+    n_tokens = token_counts.total_tokens("token_counts").cast("long")
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens")).withColumn(
+        "over_limit", F.col("n_tokens") > CONTEXT_TOKENS
+    )
