@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Chunks and words whose counts a worker remembers, and the longest ones worth it.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 700_000, 64
 #: Pairs of tokens that a worker remembers.
 PAIRS_REMEMBERED = 2_000_000
 #: Code points of text whose counts leave a task together.

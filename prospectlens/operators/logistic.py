@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from prospectlens.functions.ratings import feature_label
 from prospectlens.schemas import FEATURES
-from prospectlens.session import materialize
 
 # Largest part of the largest coefficient by which the last step may change any: for separated classes, steps never
 # fall below a few hundredths of it.
@@ -162,14 +161,13 @@ def fit_logistic(
 ) -> LogisticFit:
     """Fit P(label = 1) = 1 / (1 + e^-(b0 + sum b_j x_j)) by maximum likelihood on complete rows.
 
+    ``players`` is scanned once a step, so it should be a stored table; only its label and features are read.
     Converged when the relative change in deviance falls below ``tol`` and the Newton step is negligible, which it
     never becomes for separated classes; an extreme row does not disturb that. Standard errors are the square
     roots of the diagonal of the inverse information matrix at the estimate.
     """
     terms = ("intercept", *features)
-    train = materialize(
-        training_rows(players, features, label).select(*[F.col(f) for f in features], F.col(label)), "training_rows"
-    )
+    train = training_rows(players, features, label).select(*features, label)
     beta, n, n_pos = _least_squares_start(train, features, label)
     dev_prev = None
     for it in range(1, max_iter + 1):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,14 @@ from prospectlens.functions.numeric import decimal_text, round_half_even
 from prospectlens.operators import evaluation, logistic
 from prospectlens.operators.names_search import distinct_names as _distinct_names
 from prospectlens.operators.names_search import sorted_names as _sorted_names
+from prospectlens.operators.pages import page_index
 from prospectlens.plans.scored import scored_players
-from prospectlens.sources.tables import Bundle, bundle_root, load_bundle, publish_bundle
+from prospectlens.sources.tables import Bundle, bundle_root, latest_run, load_bundle, publish_bundle
 
 
 def _bundle_name(data_dir: str) -> str:
     # a URI names the same folder wherever the job is started
-    path = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    path = data_dir if re.match(r"[A-Za-z][\w+.-]*:", data_dir) else os.path.abspath(data_dir)
     return os.path.basename(path.rstrip("/")) + "-" + hashlib.sha1(path.encode()).hexdigest()[:10]
 
 
@@ -130,6 +132,7 @@ def publish(spark: SparkSession, data_dir: str) -> Bundle:
         "auc": evaluation.roc_auc(b.training),
         "accuracy": evaluation.accuracy(b.training),
         "names": _sorted_names(_distinct_names(b.players)),
+        "pages": page_index(b.players),
     }
     root = bundle_root(spark, _bundle_name(data_dir))
     run_id = publish_bundle(root, tables)
@@ -141,10 +144,13 @@ def build_scored_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, data_dir).players
 
 
-def load_published_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest published player table, publishing one first if none exists yet."""
+def published(spark: SparkSession, data_dir: str) -> Bundle:
+    """The tables of the newest published run, publishing a first one if there is none yet."""
     root = bundle_root(spark, _bundle_name(data_dir))
-    try:
-        return load_bundle(spark, root).players
-    except FileNotFoundError:
-        return publish(spark, data_dir).players
+    run_id = latest_run(spark, root)
+    return load_bundle(spark, root, run_id) if run_id else publish(spark, data_dir)
+
+
+def load_published_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest published player table."""
+    return published(spark, data_dir).players

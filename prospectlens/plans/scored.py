@@ -11,10 +11,10 @@ re-running the rollup, and a lost executor costs a re-read, not a recomputation
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from prospectlens.operators.games import played_games
 from prospectlens.operators.linkage import link_by_name, typed_college_picks
@@ -26,16 +26,36 @@ from prospectlens.session import materialize
 from prospectlens.sources.feeds import load_box_scores, load_draft_history
 
 
-@dataclass
 class ScoredPlayers:
-    """Every stage of one build, for queries that need more than the final table."""
+    """The stages of one build; each is computed when it is first asked for, with those that it needs."""
 
-    picks: DataFrame
-    stats: DataFrame
-    linked: DataFrame
-    unscored: DataFrame
-    fit: LogisticFit
-    players: DataFrame
+    def __init__(self, spark: SparkSession, box_scores_path: str, draft_history_path: str):
+        self._spark, self._box_scores, self._draft_history = spark, box_scores_path, draft_history_path
+
+    @cached_property
+    def picks(self) -> DataFrame:
+        return typed_college_picks(load_draft_history(self._spark, self._draft_history))
+
+    @cached_property
+    def stats(self) -> DataFrame:
+        """Player-seasons; raises if the box-score feed is empty."""
+        return materialize(season_stats(played_games(load_box_scores(self._spark, self._box_scores))), "season_stats")
+
+    @cached_property
+    def linked(self) -> DataFrame:
+        return link_by_name(self.stats, self.picks)
+
+    @cached_property
+    def unscored(self) -> DataFrame:
+        return materialize(latest_season(self.linked), "latest_season_players")
+
+    @cached_property
+    def fit(self) -> LogisticFit:
+        return fit_logistic(self.unscored)
+
+    @cached_property
+    def players(self) -> DataFrame:
+        return score(self.unscored, self.fit).select(*PLAYER_COLUMNS)
 
     @property
     def training(self) -> DataFrame:
@@ -52,44 +72,19 @@ def score(players: DataFrame, fit: LogisticFit) -> DataFrame:
     return players.withColumn("pred_prob", fit.probability())
 
 
-def build(spark: SparkSession, box_scores_path: str, draft_history_path: str) -> ScoredPlayers:
-    """Run the whole batch pipeline from the two feeds; raises if the box-score feed is empty."""
-    games = load_box_scores(spark, box_scores_path)
-    picks = typed_college_picks(load_draft_history(spark, draft_history_path))
-    stats = materialize(season_stats(played_games(games)), "season_stats")
-    linked = link_by_name(stats, picks)
-    unscored = materialize(latest_season(linked), "latest_season_players")
-    fit = fit_logistic(unscored)
-    players = score(unscored, fit).select(*PLAYER_COLUMNS)
-    return ScoredPlayers(picks, stats, linked, unscored, fit, players)
-
+_BUILDS: dict[tuple, ScoredPlayers] = {}
 
-_BUILDS: dict[tuple[str, str, tuple], ScoredPlayers] = {}
 
-
-def _fingerprint(path: str) -> tuple:
-    try:
-        st = os.stat(path)
-        return (st.st_size, st.st_mtime_ns)
-    except OSError:
-        return ()
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Number, size and latest change of the files under ``path``, as Spark lists them; their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.max("modificationTime").cast("double")).first())
 
 
 def scored_players(spark: SparkSession, data_dir: str) -> ScoredPlayers:
-    """The build for ``data_dir`` in this session, computed on first use and reused afterwards.
-
-    Reuse is keyed by the application and the input files, so a changed feed triggers a rebuild.
-    """
-    box, draft = table_path(data_dir, "box_scores"), table_path(data_dir, "draft_history")
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), (_fingerprint(box), _fingerprint(draft)))
-    found = _BUILDS.get(key)
-    if found is None:
-        found = build(spark, box, draft)
-        _BUILDS[key] = found
-    return found
-
-
-def players_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_players(spark, data_dir).players
-
-
+    """The build for ``data_dir`` in this session, reused until its input files change."""
+    paths = table_path(data_dir, "box_scores"), table_path(data_dir, "draft_history")
+    key = (spark.sparkContext.applicationId, paths, *(_fingerprint(spark, path) for path in paths))
+    if key not in _BUILDS:
+        _BUILDS[key] = ScoredPlayers(spark, *paths)
+    return _BUILDS[key]

@@ -1,5 +1,8 @@
 """Queries that serve the scored player table: ratings, distributions, what-if curves, comparisons,
 names and the data explorer. Each answers for every player or request at once.
+
+They read the tables of the newest published run, so none of them rolls up or fits anything once a build was
+published, and a changed feed or model shows after the next publication.
 """
 
 from __future__ import annotations
@@ -12,8 +15,11 @@ from pyspark.sql import functions as F
 from prospectlens.operators import cards, compare, distribution, evaluation, explorer, names_search, scenarios
 from prospectlens.functions.numeric import round_half_even
 from prospectlens.operators.cumulative import percentile_of_probes
+from prospectlens.operators.logistic import LogisticFit, fit_from_coefficients
+from prospectlens.operators.pages import look_up_pages
 from prospectlens.operators.selection import first_per_name as _first_per_name
-from prospectlens.plans.scored import scored_players, table_path
+from prospectlens.plans.model import published
+from prospectlens.plans.scored import table_path
 from prospectlens.schemas import FEATURES, IDENTITY, PLAYER_COLUMNS
 from prospectlens.session import run_folder
 from prospectlens.sources import feeds
@@ -21,7 +27,13 @@ from prospectlens.sources.tables import export_csv, read_csv_export
 
 
 def _players(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_players(spark, data_dir).players
+    return published(spark, data_dir).players
+
+
+def _model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LogisticFit]:
+    """Published players and the model that rated them."""
+    bundle = published(spark, data_dir)
+    return bundle.players, fit_from_coefficients(bundle.coefficients)
 
 
 def _scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +124,9 @@ def value_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensitivity_sweep(spark: SparkSession, data_dir: str, feature: str = "ppg") -> DataFrame:
     """What-if curve of every row as ``feature`` sweeps its grid."""
-    b = scored_players(spark, data_dir)
-    maxima = scenarios.feature_maxima(b.players)
-    swept = scenarios.sweep(b.players, IDENTITY, b.fit, maxima, [feature])
+    players, fit = _model(spark, data_dir)
+    maxima = scenarios.feature_maxima(players)
+    swept = scenarios.sweep(players, IDENTITY, fit, maxima, [feature])
     return swept.drop("feature")
 
 
@@ -128,7 +140,7 @@ def scenario_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every stat line."""
-    return scenarios.score_scenarios(_scenarios(spark, data_dir), scored_players(spark, data_dir).fit)
+    return scenarios.score_scenarios(_scenarios(spark, data_dir), _model(spark, data_dir)[1])
 
 
 def scenario_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,12 +161,12 @@ def scenario_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probe_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile of each stat line's probability and six stats among real rows."""
-    b = scored_players(spark, data_dir)
+    players, fit = _model(spark, data_dir)
     scen = _scenarios(spark, data_dir)
     cols = ["pred_prob", *FEATURES]
-    probes = scen.select("scenario_id", b.fit.probability().alias("pred_prob"), *[F.col(f).cast("double") for f in FEATURES])
+    probes = scen.select("scenario_id", fit.probability().alias("pred_prob"), *[F.col(f).cast("double") for f in FEATURES])
     probes = probes.unpivot(["scenario_id"], cols, "stat", "value")
-    population = b.players.select(*[F.col(c).cast("double") for c in cols]).unpivot([], cols, "stat", "value")
+    population = players.select(*[F.col(c).cast("double") for c in cols]).unpivot([], cols, "stat", "value")
     return percentile_of_probes(population, probes, "value", groups=["stat"]).select("scenario_id", "stat", "value", "percentile")
 
 
@@ -170,9 +182,9 @@ def scenario_stat_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_sensitivity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if curves of every stat line, each feature in turn."""
-    b = scored_players(spark, data_dir)
-    maxima = scenarios.feature_maxima(b.players)
-    return scenarios.sweep(_scenarios(spark, data_dir), ["scenario_id"], b.fit, maxima, list(FEATURES))
+    players, fit = _model(spark, data_dir)
+    maxima = scenarios.feature_maxima(players)
+    return scenarios.sweep(_scenarios(spark, data_dir), ["scenario_id"], fit, maxima, list(FEATURES))
 
 
 # Names and lookups.
@@ -200,6 +212,12 @@ def lookup_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return names_search.lookup_players(_players(spark, data_dir), q)
 
 
+def serve_player_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full page of the player that each exact-name lookup asks for."""
+    q = feeds.load_name_queries(spark, table_path(data_dir, "name_queries"))
+    return look_up_pages(published(spark, data_dir).pages, q.where(F.col("kind") == "lookup"))
+
+
 def first_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """One representative row per display name."""
     return _first_per_name(_players(spark, data_dir)).select(*PLAYER_COLUMNS)
@@ -210,10 +228,10 @@ def first_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides of every comparison request."""
-    b = scored_players(spark, data_dir)
+    players, fit = _model(spark, data_dir)
     pairs = feeds.load_player_pairs(spark, table_path(data_dir, "player_pairs"))
-    scen = scenarios.scenario_rows(_scenarios(spark, data_dir)).withColumn("pred_prob", b.fit.probability())
-    return compare.pair_players(pairs, _first_per_name(b.players), scen)
+    scen = scenarios.scenario_rows(_scenarios(spark, data_dir)).withColumn("pred_prob", fit.probability())
+    return compare.pair_players(pairs, _first_per_name(players), scen)
 
 
 def compare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ complete.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -18,7 +19,9 @@ from pyspark.sql import types as T
 
 from prospectlens.session import new_run_id, run_folder, shared_root
 
-BUNDLE_TABLES = ("coefficients", "importance", "auc", "accuracy", "names", "players")
+BUNDLE_TABLES = ("coefficients", "importance", "auc", "accuracy", "names", "pages", "players")
+# Columns beside the run that split a published table into folders.
+BUNDLE_PARTITIONS = {"pages": ["bucket"]}
 
 
 @dataclass
@@ -32,6 +35,7 @@ class Bundle:
     auc: DataFrame
     accuracy: DataFrame
     names: DataFrame
+    pages: DataFrame
 
 
 def bundle_root(spark: SparkSession, name: str) -> str:
@@ -43,20 +47,22 @@ def publish_bundle(root: str, tables: dict[str, DataFrame], run_id: str | None =
     run_id = run_id or new_run_id()
     for name in BUNDLE_TABLES:
         df = tables[name].withColumn("run_id", F.lit(run_id))
-        df.write.mode("append").partitionBy("run_id").parquet(f"{root}/{name}")
+        df.write.mode("append").partitionBy("run_id", *BUNDLE_PARTITIONS.get(name, [])).parquet(f"{root}/{name}")
     return run_id
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
-    """The newest run whose player table was written, or None if nothing was published."""
+    """The newest run whose player table was written, or None if nothing was published.
+
+    The names of its folders tell; no file is read.
+    """
     try:
-        runs = spark.read.parquet(f"{root}/players").select("run_id").distinct()
-        row = runs.agg(F.max("run_id").alias("r")).first()
+        files = spark.read.schema("run_id string").parquet(f"{root}/players").inputFiles()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return row["r"] if row else None
+    return max((re.search("/run_id=([^/]+)/", file)[1] for file in files), default=None)
 
 
 def load_bundle(spark: SparkSession, root: str, run_id: str | None = None) -> Bundle:
@@ -68,7 +74,7 @@ def load_bundle(spark: SparkSession, root: str, run_id: str | None = None) -> Bu
     def read(name: str) -> DataFrame:
         return spark.read.parquet(f"{root}/{name}").where(F.col("run_id") == run_id).drop("run_id")
 
-    return Bundle(run_id, *(read(n) for n in ("players", "coefficients", "importance", "auc", "accuracy", "names")))
+    return Bundle(run_id, *(read(n) for n in ("players", "coefficients", "importance", "auc", "accuracy", "names", "pages")))
 
 
 def write_quarantine(played: DataFrame, rejected: DataFrame) -> tuple[str, str]:
