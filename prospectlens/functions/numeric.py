@@ -37,6 +37,31 @@ def decimal_text(c: Column | str) -> Column:
     )
 
 
+def thousands_text(c: Column | str) -> Column:
+    """A whole number with thousands separators: 27123 -> '27,123'."""
+    return F.format_number(_col(c).cast("long"), 0)
+
+
+def exponent_text(c: Column | str, digits: int = 3) -> Column:
+    """A number of at least 0 with ``digits`` significant digits and an exponent of two digits or more.
+
+    0.0000000123 -> '1.23e-08'. Rounds half to even; 0 has the exponent +00 and NULL stays NULL.
+    """
+    x = _col(c).cast("double")
+    exponent = F.when(x > 0, F.floor(F.log10(x))).otherwise(0)
+    # in two steps, since the power alone can overflow for the smallest numbers
+    shift = digits - 1 - exponent
+    half = F.floor(shift / 2)
+    figures = F.rint(x * F.pow(F.lit(10.0), half) * F.pow(F.lit(10.0), shift - half)).cast("long")
+    carried = figures >= 10**digits
+    figures, exponent = F.when(carried, 10 ** (digits - 1)).otherwise(figures).cast("string"), exponent + carried.cast("int")
+    figures = F.rpad(figures, digits, "0")
+    mantissa = F.concat(F.left(figures, F.lit(1)), F.lit("."), F.substring(figures, 2, digits - 1)) if digits > 1 else figures
+    power = F.abs(exponent).cast("string")
+    power = F.when(F.length(power) < 2, F.concat(F.lit("0"), power)).otherwise(power)
+    return F.concat(mantissa, F.when(exponent < 0, "e-").otherwise("e+"), power)
+
+
 def percent_text(fraction: Column | str, digits: int = 1, missing: str | None = "N/A") -> Column:
     """A fraction as a rounded percentage with a '%' sign: 0.5 -> '50%', 0.4523 -> '45.2%'."""
     pct = round_half_even(_col(fraction).cast("double") * 100.0, digits)

@@ -2,8 +2,8 @@
 
 Each Newton step is one aggregation over the training rows: every task sums its rows' share of the
 information matrix X'WX, the score X'(y - p) and the deviance, and only those (k+1)(k+2)/2 + k + 3 numbers
-reach the driver, where a (k+1) x (k+1) system is solved. The cost per step is one scan of a narrow,
-materialised copy of the training rows, whatever their number.
+reach the driver, where a (k+1) x (k+1) system is solved. The cost per step is one scan of the label and the
+features, whatever their number.
 
 Failure modes are reported instead of returning meaningless numbers: one class, collinear features,
 separated classes (fitted probabilities numerically 0 or 1), and no convergence.
@@ -172,16 +172,8 @@ def fit_logistic(
     dev_prev = None
     for it in range(1, max_iter + 1):
         h, g, dev = _newton_terms(train, beta, features, label)
-        if dev < SEPARATED_DEVIANCE * n:
-            raise FitError("the classes are separated: the maximum-likelihood estimate does not exist")
-        _check_rank(h, terms)
-        step = np.linalg.solve(h, g)
-        if not np.all(np.isfinite(step)):
-            raise FitError("the Newton step diverged: the classes are separated")
-        beta = beta + step
-        settled = np.max(np.abs(step)) <= STEP_RATIO * max(1.0, float(np.max(np.abs(beta))))
-        converged = settled and dev_prev is not None and abs(dev - dev_prev) / (abs(dev) + 0.1) < tol
-        if converged:
+        beta, settled = newton_step(beta, h, g, dev, n, terms)
+        if settled and dev_prev is not None and abs(dev - dev_prev) / (abs(dev) + 0.1) < tol:
             # The step taken after convergence leaves an error of the order of the previous step squared,
             # so the estimate is exact to rounding; the information matrix is taken at that estimate.
             h, g, dev = _newton_terms(train, beta, features, label)
@@ -192,6 +184,20 @@ def fit_logistic(
     raise FitError(f"no convergence within {max_iter} iterations: the classes may be separated")
 
 
+def newton_step(
+    beta: np.ndarray, h: np.ndarray, g: np.ndarray, deviance: float, n: int, terms: Sequence[str]
+) -> tuple[np.ndarray, bool]:
+    """The next estimate, and whether it hardly differs from ``beta``; raises where no estimate can exist."""
+    if deviance < SEPARATED_DEVIANCE * n:
+        raise FitError("the classes are separated: the maximum-likelihood estimate does not exist")
+    _check_rank(h, terms)
+    step = np.linalg.solve(h, g)
+    if not np.all(np.isfinite(step)):
+        raise FitError("the Newton step diverged: the classes are separated")
+    beta = beta + step
+    return beta, bool(np.max(np.abs(step)) <= STEP_RATIO * max(1.0, float(np.max(np.abs(beta)))))
+
+
 def normal_two_sided_p(z: float) -> float:
     """P(|Z| >= |z|) for a standard normal Z, accurate in relative terms far into the tail."""
     a = abs(z)

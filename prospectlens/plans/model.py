@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospectlens.functions.numeric import decimal_text, round_half_even
-from prospectlens.operators import evaluation, logistic
+from prospectlens.operators import evaluation, logistic, timeline
+from prospectlens.operators.backtest import backtest
+from prospectlens.operators.findings import findings
+from prospectlens.operators.games import played_games
 from prospectlens.operators.names_search import distinct_names as _distinct_names
 from prospectlens.operators.names_search import sorted_names as _sorted_names
 from prospectlens.operators.pages import page_index
-from prospectlens.plans.scored import scored_players
+from prospectlens.plans.scored import scored_players, table_path
+from prospectlens.schemas import SEASONS
+from prospectlens.sources.feeds import box_scores_all_columns
 from prospectlens.sources.tables import Bundle, bundle_root, latest_run, load_bundle, publish_bundle
 
 
@@ -154,3 +159,21 @@ def published(spark: SparkSession, data_dir: str) -> Bundle:
 def load_published_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest published player table."""
     return published(spark, data_dir).players
+
+
+def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings page of the newest published run as text."""
+    bundle = published(spark, data_dir)
+    return findings(bundle.players, bundle.importance, bundle.accuracy, bundle.auc)
+
+
+def backtest_draft_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model fitted on the seasons before each test season, evaluated on that season."""
+    return backtest(scored_players(spark, data_dir).unscored, SEASONS[1:])
+
+
+def probability_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Averages and draft probability of every player after each game day of a season."""
+    fit = logistic.fit_from_coefficients(published(spark, data_dir).coefficients)
+    games = box_scores_all_columns(spark, table_path(data_dir, "box_scores"))
+    return timeline.probability_timeline(played_games(games), fit)
