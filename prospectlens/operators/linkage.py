@@ -7,6 +7,8 @@ size is under the broadcast threshold, and a sort-merge join takes over when it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,12 @@ def college_picks(picks: DataFrame) -> DataFrame:
     return picks.where(F.col("ORGANIZATION_TYPE") == COLLEGE)
 
 
-def typed_college_picks(picks: DataFrame, key=name_key, keep_player_name: bool = False) -> DataFrame:
+def typed_college_picks(picks: DataFrame, key=name_key, keep_player_name: bool = False, also: Sequence[str] = ()) -> DataFrame:
     """College picks typed for the join.
 
     Numbers are parsed from text and truncated toward zero (NULL when not a number); team and school are
     renamed; ``draft_clean_name`` is the name key of PLAYER_NAME. Repeated picks are kept.
+    ``also`` names columns to keep as they are.
     """
     cols = [
         whole_number("SEASON").alias("draft_season"),
@@ -38,7 +41,7 @@ def typed_college_picks(picks: DataFrame, key=name_key, keep_player_name: bool =
     ]
     if keep_player_name:
         cols.append(F.col("PLAYER_NAME"))
-    return college_picks(picks).select(*cols)
+    return college_picks(picks).select(*cols, *also)
 
 
 def drafted_label(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from prospectlens.functions.numeric import decimal_text, round_half_even
 from prospectlens.operators import evaluation, logistic, timeline
 from prospectlens.operators.backtest import backtest
+from prospectlens.operators.board_blocks import board_blocks
 from prospectlens.operators.findings import findings
 from prospectlens.operators.games import played_games
 from prospectlens.operators.names_search import distinct_names as _distinct_names
@@ -138,6 +139,7 @@ def publish(spark: SparkSession, data_dir: str) -> Bundle:
         "accuracy": evaluation.accuracy(b.training),
         "names": _sorted_names(_distinct_names(b.players)),
         "pages": page_index(b.players),
+        "boards": board_blocks(b.players),
     }
     root = bundle_root(spark, _bundle_name(data_dir))
     run_id = publish_bundle(root, tables)

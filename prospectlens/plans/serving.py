@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospectlens.operators import cards, compare, distribution, evaluation, explorer, names_search, scenarios
+from prospectlens.operators import board_blocks, cards, compare, distribution, evaluation, explorer, names_search, scenarios, similar
 from prospectlens.functions.numeric import round_half_even
 from prospectlens.operators.cumulative import percentile_of_probes
 from prospectlens.operators.logistic import LogisticFit, fit_from_coefficients
@@ -21,9 +21,9 @@ from prospectlens.operators.selection import first_per_name as _first_per_name
 from prospectlens.plans.model import published
 from prospectlens.plans.scored import table_path
 from prospectlens.schemas import FEATURES, IDENTITY, PLAYER_COLUMNS
-from prospectlens.session import run_folder
+from prospectlens.session import materialize, run_folder
 from prospectlens.sources import feeds
-from prospectlens.sources.tables import export_csv, read_csv_export
+from prospectlens.sources.tables import export_csv, export_each, read_csv_export, read_each_export
 
 
 def _players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,6 +223,11 @@ def first_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return _first_per_name(_players(spark, data_dir)).select(*PLAYER_COLUMNS)
 
 
+def similar_drafted_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five drafted players most like each undrafted one."""
+    return similar.similar_drafted_players(_players(spark, data_dir))
+
+
 # Comparisons.
 
 
@@ -295,3 +300,29 @@ def export_all_csv(spark: SparkSession, data_dir: str, as_of: _dt.date | None =
     rows = explorer.all_export_rows(explorer.filtered(_players(spark, data_dir), explorer.ALL_VIEW))
     path = export_csv(rows, run_folder(spark, "exports", "all"), as_of)
     return read_csv_export(spark, path, explorer.ALL_EXPORT)
+
+
+def board_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page of a board that every saved setting asks for."""
+    req = feeds.load_board_requests(spark, table_path(data_dir, "board_requests"))
+    return board_blocks.board_pages(published(spark, data_dir).boards, req)
+
+
+def export_board_requests(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Write the complete selection of every saved setting as a CSV dataset, and read all of them back."""
+    req = feeds.load_board_requests(spark, table_path(data_dir, "board_requests"))
+    chosen = board_blocks.selections(published(spark, data_dir).boards, req)
+    folder, parts = run_folder(spark, "exports", "requests"), []
+    views = {
+        "drafted": (explorer.drafted_export_rows, explorer.DRAFTED_EXPORT),
+        "all": (explorer.all_export_rows, explorer.ALL_EXPORT),
+    }
+    for view, (columns, schema) in views.items():
+        # rows of one request that lie far apart are written by different tasks
+        mine = chosen.where(F.col("view") == view)
+        rows = materialize(columns(mine, "request_id", F.floor(F.col("block") / 100).alias("part")), "selections")
+        rows = rows.repartition("request_id", "part").drop("part")
+        path = export_each(rows, req.where(F.col("view") == view).select("request_id"), "request_id", f"{folder}/{view}", as_of)
+        parts.append(read_each_export(spark, path, schema, "request_id"))
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    return both.select("request_id", "Player", "College", "Season", "Drafted", *[c for c in parts[0].columns[4:]])

@@ -131,6 +131,11 @@ DRAFT_HISTORY = T.StructType(
     ]
 )
 
+# Picks as they are delivered and corrected.
+DRAFT_FEED = T.StructType(
+    [T.StructField("delivery_id", T.LongType()), *DRAFT_HISTORY.fields, T.StructField("landed_at", T.TimestampType())]
+)
+
 SCENARIOS = T.StructType(
     [T.StructField("scenario_id", T.LongType())]
     + [T.StructField(f, T.DoubleType()) for f in FEATURES]

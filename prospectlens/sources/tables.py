@@ -13,15 +13,18 @@ import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prospectlens.session import new_run_id, run_folder, shared_root
 
-BUNDLE_TABLES = ("coefficients", "importance", "auc", "accuracy", "names", "pages", "players")
+BUNDLE_TABLES = ("coefficients", "importance", "auc", "accuracy", "names", "pages", "boards", "players")
 # Columns beside the run that split a published table into folders.
-BUNDLE_PARTITIONS = {"pages": ["bucket"]}
+BUNDLE_PARTITIONS = {"pages": ["bucket"], "boards": ["view"]}
+
+# Folder column that names each of several exported datasets.
+DATASET = "dataset"
 
 
 @dataclass
@@ -36,6 +39,7 @@ class Bundle:
     accuracy: DataFrame
     names: DataFrame
     pages: DataFrame
+    boards: DataFrame
 
 
 def bundle_root(spark: SparkSession, name: str) -> str:
@@ -74,7 +78,7 @@ def load_bundle(spark: SparkSession, root: str, run_id: str | None = None) -> Bu
     def read(name: str) -> DataFrame:
         return spark.read.parquet(f"{root}/{name}").where(F.col("run_id") == run_id).drop("run_id")
 
-    return Bundle(run_id, *(read(n) for n in ("players", "coefficients", "importance", "auc", "accuracy", "names", "pages")))
+    return Bundle(run_id, *(read(n) for n in ("players", "coefficients", "importance", "auc", "accuracy", "names", "pages", "boards")))
 
 
 def write_quarantine(played: DataFrame, rejected: DataFrame) -> tuple[str, str]:
@@ -93,15 +97,41 @@ def export_csv(df: DataFrame, out_dir: str, as_of: _dt.date | None = None, stem:
     """
     as_of = as_of or _dt.date.today()
     path = f"{out_dir.rstrip('/')}/{stem}_{as_of.isoformat()}.csv"
-    (
-        df.write.option("header", True)
+    _csv_writer(df.write).csv(path)
+    return path
+
+
+def _csv_writer(writer: DataFrameWriter) -> DataFrameWriter:
+    return (
+        writer.option("header", True)
         .option("nullValue", "NA")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
     )
-    return path
+
+
+def export_each(rows: DataFrame, keys: DataFrame, key: str, out_dir: str, as_of: _dt.date | None = None, stem: str = "ncaa_draft_data") -> str:
+    """Write the rows of every ``key`` as a CSV dataset of its own, named with the key and the as-of date.
+
+    ``keys`` lists all keys; those without rows get a dataset with only the header. Two writes make all datasets, however
+    many there are. Returns their common folder.
+    """
+    as_of = as_of or _dt.date.today()
+    name = F.concat(F.lit(f"{stem}_"), F.col(key).cast("string"), F.lit(f"_{as_of.isoformat()}.csv")).alias(DATASET)
+    named = rows.select(name, "*").drop(key)
+    header = ",".join(named.drop(DATASET).columns)
+    _csv_writer(named.write.partitionBy(DATASET)).csv(out_dir)
+    empty = keys.join(rows.select(key).distinct(), key, "left_anti").select(name, F.lit(header).alias("value"))
+    empty.write.mode("append").partitionBy(DATASET).text(out_dir)
+    return out_dir
+
+
+def read_each_export(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
+    """Read all datasets of ``export_each`` back together, with their ``key``."""
+    whole = T.StructType([*schema.fields, T.StructField(DATASET, T.StringType())])
+    rows = read_csv_export(spark, path, whole)
+    return rows.select(F.regexp_extract(DATASET, r"_(-?\d+)_[\d-]+\.csv$", 1).cast("long").alias(key), *schema.names)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
