@@ -36,6 +36,8 @@ PIVOTS = (1, 3)
 SAMPLE, COMMON_SHINGLES = 4000, 200_000
 #: Documents of a rare shingle that one task compares with the others.
 DOCUMENTS_AT_ONCE = 2000
+#: 64-bit words that hold, for every document, which of their bits an odd number of its shingles fall on.
+PARITY_WORDS = 8
 #: One in so many of the pairs that are left is aligned before the others.
 EARLY_PAIRS = 10
 #: Links that are put together in memory; more are put together by joins.
@@ -240,8 +242,17 @@ def rarest(sequence: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.n
     return sequence[np.lexsort((sequence, often))][: len(sequence) - least_shared + 1]
 
 
+def parities(sequence: np.ndarray) -> np.ndarray:
+    """For each of some bits, whether an odd number of shingles fall on it.
+
+    Two documents differ in no more of these bits than in shingles.
+    """
+    odd = np.bincount((_mix(sequence) % np.uint64(64 * PARITY_WORDS)).astype("i8"), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype("u1"), bitorder="little").view("<i8")
+
+
 def _rare_shingles(hashed: DataFrame, common: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """A row for each of the rarest shingles of every document, with its place among them."""
+    """A row for each of the rarest shingles of every document, with its place among them; the first has the parities."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,17 +261,26 @@ def _rare_shingles(hashed: DataFrame, common: np.ndarray, counts: np.ndarray) ->
                 found = rarest(sequence, common, counts).astype("i8")
                 same = [np.full(len(found), value) for value in (doc, root, len(sequence))]
                 columns = [pa.array(c, "int64") for c in (*same, found, np.arange(len(found)))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "root", "size", "shingle", "place"])
+                bits = pa.array([parities(sequence).tolist(), *[None] * (len(found) - 1)][: len(found)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*columns, bits], ["id", "root", "size", "shingle", "place", "bits"])
 
-    return hashed.select("id", "root", "words").mapInArrow(run, "id long, root long, size long, shingle long, place long")
+    schema = "id long, root long, size long, shingle long, place long, bits array<long>"
+    return hashed.select("id", "root", "words").mapInArrow(run, schema)
 
 
 def _shared_shingles(hashed: DataFrame) -> DataFrame:
-    """The rarest shingles of every document that one with another ``root`` has among its rarest too."""
+    """The rarest shingles of every document that one with another ``root`` has among its rarest too.
+
+    Copies of a passage share many shingles. Those that exactly the same documents hold are one row a document, with the
+    first of their places, so that two documents meet once and not for every shingle.
+    """
     rare = materialize(_rare_shingles(hashed, *_common_shingles(hashed)), "rare-shingles")
-    held = rare.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n"))
+    holders = F.bit_xor(F.xxhash64("id")).alias("holders")
+    held = rare.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n"), holders)
     parts = F.ceil(F.col("n") / DOCUMENTS_AT_ONCE).alias("parts")
-    return rare.drop("root").join(held.where("least < most").select("shingle", parts), "shingle")
+    shared = rare.drop("root", "bits").join(held.where("least < most").select("shingle", "holders", parts), "shingle")
+    places = shared.groupBy("id", "size", "holders", "parts").agg(F.min("place").alias("place"))
+    return places.withColumnRenamed("holders", "shingle").join(rare.where("place = 0").select("id", "bits"), "id")
 
 
 def _pairs_of_classes(shared: DataFrame, one_in: int) -> DataFrame:
@@ -270,8 +290,11 @@ def _pairs_of_classes(shared: DataFrame, one_in: int) -> DataFrame:
     small = shared.where(F.col("size") - F.col("place") >= 2 * needed * F.col("size") - 1e-6)
     small = small.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).alias("small")
     large = shared.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("large")
-    one, other = ({k: F.col(f"{side}.{k}") for k in ("id", "root", "size", "place", "shingle", "part")} for side in ("small", "large"))
+    one, other = ({k: F.col(f"{side}.{k}") for k in ("id", "root", "size", "place", "shingle", "part", "bits")} for side in ("small", "large"))
     fits = F.least(one["size"] - one["place"], other["size"] - other["place"]) >= needed * (one["size"] + other["size"]) - 1e-6
+    # documents that differ in too many bits differ in too many shingles
+    differing = [F.bit_count(one["bits"][i].bitwiseXOR(other["bits"][i])) for i in range(PARITY_WORDS)]
+    fits &= sum(differing[1:], differing[0]) <= (1 - 2 * needed) * (one["size"] + other["size"]) + 1e-6
     in_order = (one["size"] < other["size"]) | ((one["size"] == other["size"]) & (one["id"] < other["id"]))
     meets = (one["shingle"] == other["shingle"]) & (one["part"] == other["part"]) & (one["root"] != other["root"])
     chosen = F.pmod(F.xxhash64(one["id"], other["id"]), F.lit(one_in)) == 0

@@ -303,3 +303,13 @@ def test_damaged_archive_is_an_error():
         list(warc.records(io.BytesIO(zlib.compress(content, wbits=31))))
     with pytest.raises(ValueError, match="ends within"):
         list(warc.records(io.BytesIO(member[:-20])))
+
+
+def test_documents_differ_in_no_more_parities_than_shingles():
+    chance = random.Random(2)
+    for _ in range(50):
+        text = made_up_text(chance, 60).split()
+        other = text[: chance.randrange(60)] + made_up_text(chance, 5).split() + text[chance.randrange(60) :]
+        one, two = (near_duplicates.labelled(near_duplicates.shingles(near_duplicates.words(" ".join(t)))) for t in (text, other))
+        bits = near_duplicates.parities(one) ^ near_duplicates.parities(two)
+        assert sum(int(b).bit_count() for b in bits.view("u8")) <= len(set(one.tolist()) ^ set(two.tolist()))
