@@ -242,12 +242,14 @@ def repair_conversations(conversations: DataFrame) -> tuple[DataFrame, DataFrame
     seen = F.struct("row", F.left("role", F.lit(1)).alias("initial"), "fault", "copies")
     pieces = ordered.groupBy("conv_id", F.shiftright("row", 33).alias("piece")).agg(F.sort_array(F.collect_list(seen)).alias("rows"))
     final = pieces.groupBy("conv_id").agg(F.max("piece").alias("final"))
-    pieces = materialize(pieces.join(final, "conv_id"), "pieces")
+    # rows are few bytes but take long to solve, so they are dealt to all tasks rather than by their size
+    tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = materialize(pieces.join(final, "conv_id").repartition(tasks, "conv_id", "piece"), "pieces")
     solved = pieces.select("conv_id", "piece", solve("rows", F.col("piece") == F.col("final")).alias("solved"))
     whole = solved.groupBy("conv_id").agg(put_together(F.sort_array(F.collect_list(F.struct("piece", "solved")))).alias("whole"))
     whole = materialize(whole, "costs")
     behind = whole.select("conv_id", F.explode("whole.ends").alias("end")).select("conv_id", "end.*")
-    traced = pieces.join(behind, ["conv_id", "piece"]).select("conv_id", "piece", trace("rows", "ends").alias("traced"))
+    traced = pieces.join(behind, ["conv_id", "piece"]).repartition(tasks, "conv_id", "piece").select("conv_id", "piece", trace("rows", "ends").alias("traced"))
     chosen = traced.groupBy("conv_id").agg(choose(F.sort_array(F.collect_list(F.struct("piece", "traced")))).alias("chosen"))
     chosen = materialize(chosen, "edits")
 
