@@ -61,10 +61,10 @@ def percentile_band(percentile: Column | str) -> Column:
     )
 
 
-def capped_scale(value: Column | str, cap: float) -> Column:
+def capped_scale(value: Column | str, cap: Column | float) -> Column:
     """value / cap * 100, at most 100 and without a lower bound; NULL stays NULL (never 100)."""
     v = _col(value).cast("double")
-    return F.when(v.isNotNull(), F.least(v / F.lit(cap) * 100.0, F.lit(100.0)))
+    return F.when(v.isNotNull(), F.least(v / (cap if isinstance(cap, Column) else F.lit(cap)) * 100.0, F.lit(100.0)))
 
 
 def feature_cap(feature: Column | str) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from prospectlens.functions.numeric import decimal_text, percent_text, round_half_even
 from prospectlens.functions.ratings import (
+    capped_scale,
+    feature_cap,
     percentile_band,
     rating_band,
     star_label,
@@ -16,7 +18,8 @@ from prospectlens.functions.ratings import (
 )
 from prospectlens.operators.cumulative import percentile_of_rows
 from prospectlens.operators.distribution import long_features
-from prospectlens.schemas import FEATURE_CAPS, FEATURE_LABELS, FEATURES, IDENTITY
+from prospectlens.schemas import FEATURE_LABELS, FEATURES, IDENTITY
+from prospectlens.session import materialize
 
 SHEET_RATIOS = (("Field Goal %", "fg_pct"), ("3-Point %", "three_pct"), ("Free Throw %", "ft_pct"))
 
@@ -58,8 +61,9 @@ def player_cards(players: DataFrame) -> DataFrame:
 
 
 def _row_ids(players: DataFrame, ids: Sequence[str]) -> DataFrame:
-    # Player rows need not be unique, so each one gets an id before it is split into stat rows.
-    return players.select(*ids, *FEATURES).withColumn("_row", F.monotonically_increasing_id())
+    # Player rows need not be unique, so each one gets an id before it is split into stat rows. The ids depend on how
+    # the table is read, so they are stored: every later scan and every repeated task sees the same ones.
+    return materialize(players.select(*ids, *FEATURES).withColumn("_row", F.monotonically_increasing_id()), "numbered_players")
 
 
 def stat_percentiles(players: DataFrame, keep_row_id: bool = False) -> DataFrame:
@@ -85,9 +89,7 @@ def rank_player_strengths(players: DataFrame) -> DataFrame:
 def radar_profile(df: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Per row and stat, the value scaled against its cap to at most 100."""
     long = long_features(df, ids).withColumnRenamed("feature", "stat")
-    cap = F.create_map(*[x for f in FEATURES for x in (F.lit(f), F.lit(FEATURE_CAPS[f]))])
-    scaled = F.when(F.col("value").isNotNull(), F.least(F.col("value") / cap[F.col("stat")] * 100.0, F.lit(100.0)))
-    return long.select(*ids, "stat", scaled.alias("scaled"))
+    return long.select(*ids, "stat", capped_scale("value", feature_cap("stat")).alias("scaled"))
 
 
 def _sheet_entries(mean_text, pct_text, games_text) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prospectlens.functions.numeric import decimal_text, percent_text, round_half_even
-from prospectlens.functions.ratings import rating_band, star_label, star_stars
+from prospectlens.functions.ratings import capped_scale, rating_band, star_label, star_stars
 from prospectlens.operators.cumulative import percentile_of_probes
 from prospectlens.schemas import FEATURE_CAPS, FEATURE_LABELS, FEATURES
 
@@ -33,6 +33,12 @@ def _prefixed(side: DataFrame, prefix: str) -> DataFrame:
     return side.select(F.col("_key").alias(f"_{prefix}_key"), *[F.col(c).alias(f"{prefix}_{c}") for c in SIDE_FIELDS])
 
 
+def requested_names(pairs: DataFrame) -> DataFrame:
+    """The display names that the requests ask for, in one column; a left side with a scenario asks for none."""
+    left = F.when(F.col("scenario_id").isNull(), F.col("player1"))
+    return pairs.select(F.explode(F.array(left, F.col("player2"))).alias("name")).where(F.col("name").isNotNull()).distinct()
+
+
 def pair_players(pairs: DataFrame, firsts: DataFrame, scenarios_scored: DataFrame) -> DataFrame:
     """Two stat lines and probabilities per request; a request with a missing side gives no row.
 
@@ -83,9 +89,7 @@ def compare_stats(paired: DataFrame, scale: bool = False) -> DataFrame:
 
     def v(side: int, f: str):
         x = F.col(f"player{side}_{f}")
-        if scale:
-            return F.when(x.isNotNull(), F.least(x / F.lit(FEATURE_CAPS[f]) * 100.0, F.lit(100.0)))
-        return x
+        return capped_scale(x, FEATURE_CAPS[f]) if scale else x
 
     entries = [
         F.struct(F.lit(f.upper()).alias("stat"), v(1, f).alias("player1"), v(2, f).alias("player2")) for f in FEATURES

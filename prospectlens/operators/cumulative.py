@@ -58,12 +58,15 @@ def cumulative_counts(
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*groups)
     offsets = part_totals.select(
-        "_part",
-        *groups,
+        F.col("_part").alias("_of"),
+        *[F.col(g).alias(f"_group{i}") for i, g in enumerate(groups)],
         *[F.coalesce(F.sum(f"_pt_{w}").over(earlier), F.lit(0)).alias(f"_off_{w}") for w in weights],
         *[F.sum(f"_pt_{w}").over(whole).alias(f"{w}_total") for w in weights],
     )
-    out = local.join(offsets, ["_part", *groups])
+    same = F.col("_part") == F.col("_of")
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_group{i}"))
+    out = local.join(offsets, same)
     return out.select(
         *groups,
         value,
@@ -81,19 +84,30 @@ def share_at_or_below(cum: Column, total: Column) -> Column:
     return F.when(total > 0, cum.cast("double") * 100.0 / total.cast("double"))
 
 
-def _attach(rows: DataFrame, cum: DataFrame, value: str, groups: Sequence[str], out: str) -> DataFrame:
-    """Left-join each row to the cumulative share of its (group, value); NULL values skip the join.
+def _attach(rows: DataFrame, shares: DataFrame, value: str, groups: Sequence[str], out: str) -> DataFrame:
+    """Left-join each row to the cumulative share of its (group, value) in ``shares``.
 
-    Rows with a NULL value could all hash to one task of the join, so they take a separate branch.
+    No task of the join gets all rows of a value that many rows share, or all those without one. ``shares`` says how
+    many rows have each value (``_held``) and how many its group has (``_all``). A value that holds more than a
+    partition's part of its group is sent to all tasks; a group has fewer of those than there are partitions. Rows
+    without a value need no join.
     """
+    common = F.col("_held") * _partitions(rows) > F.col("_all")
+    few = F.broadcast(shares.where(common))
+
+    def linked(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        cond = F.col(f"_l.{value}") == F.col("_r._v")
+        for g in groups:
+            cond = cond & F.col(f"_l.{g}").eqNullSafe(F.col(f"_r.{g}"))
+        return left.alias("_l").join(right.alias("_r"), cond, how)
+
+    kept = [F.col(f"_l.{c}").alias(c) for c in rows.columns]
     present = rows.where(F.col(value).isNotNull())
     missing = rows.where(F.col(value).isNull()).withColumn(out, F.lit(None).cast("double"))
-    cond = F.col(f"_l.{value}") == F.col("_r._v")
-    for g in groups:
-        cond = cond & F.col(f"_l.{g}").eqNullSafe(F.col(f"_r.{g}"))
-    joined = present.alias("_l").join(cum.alias("_r"), cond, "left")
-    linked = joined.select(*[F.col(f"_l.{c}").alias(c) for c in rows.columns], F.col(f"_r.{out}").alias(out))
-    return linked.unionByName(missing)
+    shared = linked(present, few, "inner").select(*kept, F.col(f"_r.{out}").alias(out))
+    others = linked(present, few, "left_anti").select(*rows.columns)
+    others = linked(others, shares.where(~common), "left").select(*kept, F.col(f"_r.{out}").alias(out))
+    return shared.unionByName(others).unionByName(missing)
 
 
 def percentile_of_rows(rows: DataFrame, value: str, groups: Sequence[str] = (), out: str = "percentile") -> DataFrame:
@@ -103,8 +117,9 @@ def percentile_of_rows(rows: DataFrame, value: str, groups: Sequence[str] = (),
     """
     groups = list(groups)
     cum = cumulative_counts(rows.select(*groups, value), value, groups=groups)
-    cum = cum.select(*groups, F.col(value).alias("_v"), share_at_or_below(F.col("n_cum"), F.col("n_total")).alias(out))
-    return _attach(rows, cum, value, groups, out)
+    share = share_at_or_below(F.col("n_cum"), F.col("n_total")).alias(out)
+    shares = cum.select(*groups, F.col(value).alias("_v"), share, F.col("n").alias("_held"), F.col("n_total").alias("_all"))
+    return _attach(rows, shares, value, groups, out)
 
 
 def percentile_of_probes(
@@ -120,23 +135,25 @@ def percentile_of_probes(
     the population minimum gets 0 and a NULL probe value gets NULL.
     """
     groups = list(groups)
-    pop = population.select(*groups, value).withColumn("_w", F.lit(1).cast("long"))
-    prb = probes.select(*groups, value).withColumn("_w", F.lit(0).cast("long"))
-    cum = cumulative_counts(pop.unionByName(prb), value, weights=["_w"], groups=groups)
-    cum = cum.select(*groups, F.col(value).alias("_v"), share_at_or_below(F.col("_w_cum"), F.col("_w_total")).alias(out))
-    return _attach(probes, cum, value, groups, out)
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    pop = population.select(*groups, value, one.alias("_w"), none.alias("_p"))
+    prb = probes.select(*groups, value, none.alias("_w"), one.alias("_p"))
+    cum = cumulative_counts(pop.unionByName(prb), value, weights=["_w", "_p"], groups=groups)
+    share = share_at_or_below(F.col("_w_cum"), F.col("_w_total")).alias(out)
+    shares = cum.select(*groups, F.col(value).alias("_v"), share, F.col("_p").alias("_held"), F.col("_p_total").alias("_all"))
+    return _attach(probes, shares, value, groups, out)
 
 
 def order_statistics(cum: DataFrame, targets: DataFrame, value: str, groups: Sequence[str], rank: str = "rank") -> DataFrame:
     """The value at each 1-based ``rank`` of ``targets`` within its group, from ``cumulative_counts`` output.
 
-    A distinct value with count c and cumulative count C holds ranks C - c + 1 .. C. ``targets`` is small
-    (a few ranks per group), so the range condition is checked only within matching groups.
+    A distinct value with count c and cumulative count C holds ranks C - c + 1 .. C. ``targets`` is small, a few
+    ranks for each of a few groups, so it is sent to the values: no task gets all values of a group.
     """
     cond = (F.col("_t." + rank) > F.col("_c.n_cum") - F.col("_c.n")) & (F.col("_t." + rank) <= F.col("_c.n_cum"))
     for g in groups:
         cond = cond & (F.col(f"_t.{g}") == F.col(f"_c.{g}"))
-    j = targets.alias("_t").join(cum.alias("_c"), cond, "inner")
+    j = F.broadcast(targets).alias("_t").join(cum.alias("_c"), cond, "inner")
     return j.select(*[F.col(f"_t.{c}") for c in targets.columns], F.col(f"_c.{value}").alias("rank_value"))
 
 

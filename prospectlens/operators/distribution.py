@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from prospectlens.operators.cumulative import cumulative_counts, order_statistics
 from prospectlens.schemas import FEATURES
+from prospectlens.session import reliable_checkpoint
 
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
@@ -69,8 +70,9 @@ def class_box_stats(players: DataFrame, min_games: int = 10, features: Sequence[
     )
     iqr = F.col("q3") - F.col("q1")
     stats = stats.withColumn("_lf", F.col("q1") - 1.5 * iqr).withColumn("_uf", F.col("q3") + 1.5 * iqr)
-    # ``stats`` has one row per (feature, status): twelve rows at most.
-    fenced = values.join(stats, groups)
+    # One row per feature and status, twelve at most: they go to the player rows, which stay where they are.
+    stats = reliable_checkpoint(stats)
+    fenced = values.join(F.broadcast(stats), groups)
     v = F.col("value")
     whiskers = fenced.groupBy(*groups).agg(
         F.min(F.when(v >= F.col("_lf"), v)).alias("lower_whisker"),

@@ -1,9 +1,9 @@
 """Name pickers, type-ahead search and exact lookups over the player table.
 
-Substring search for a batch of queries is an equi-join, not a product of queries and names: every name is
-indexed by its distinct lower-case grams of one, two and three characters; a query of up to two characters
-probes with itself, a longer one with its rarest trigram (every name containing the query contains that
-trigram), and candidates are then checked with a literal ``contains``. The top 100 names per query come from
+Substring search for a batch of queries is an equi-join, not a product of queries and names. A query of one or two
+characters is answered by the first 100 names that contain it, found once for each such text. A longer query is looked
+up by its rarest trigram in an index of names (every name containing the query contains that trigram), and candidates
+are then checked with a literal ``contains``. The top 100 names per query come from
 ``row_number() <= 100``, which Spark limits per task before the shuffle, so a query matching most names
 ships at most 100 rows per task.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospectlens.operators.cumulative import global_positions
-from prospectlens.operators.selection import first_per_name
+from prospectlens.operators.selection import first_of_names
 from prospectlens.session import materialize
 
 SEARCH_LIMIT = 100
@@ -38,13 +38,19 @@ def _grams(text, size: int):
     return F.transform(starts, lambda i: F.substring(text, i, size))
 
 
-def gram_index(names: DataFrame) -> DataFrame:
-    """(athlete_display_name, lower-case name, gram) for every distinct 1-, 2- and 3-character gram."""
+def gram_index(names: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
+    """(athlete_display_name, lower-case name, gram) for every distinct gram of so many characters."""
     low = names.select("athlete_display_name", F.lower("athlete_display_name").alias("_low"))
-    grams = F.array_distinct(F.concat(_grams(F.col("_low"), 1), _grams(F.col("_low"), 2), _grams(F.col("_low"), 3)))
+    grams = F.array_distinct(F.concat(*[_grams(F.col("_low"), size) for size in sizes]))
     return low.select("athlete_display_name", "_low", F.explode(grams).alias("gram"))
 
 
+def _first_names(hits: DataFrame, key: str) -> DataFrame:
+    """The first ``SEARCH_LIMIT`` names of every ``key``, with their position."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy("athlete_display_name"))
+    return hits.withColumn("position", place).where(F.col("position") <= SEARCH_LIMIT)
+
+
 def search_names(names: DataFrame, queries: DataFrame) -> DataFrame:
     """Up to 100 names per 'search' query containing its text after lower-casing both, by name order.
 
@@ -54,11 +60,13 @@ def search_names(names: DataFrame, queries: DataFrame) -> DataFrame:
     q = queries.where((F.col("kind") == "search") & F.col("query_text").isNotNull()).select(
         "query_id", F.lower("query_text").alias("_q")
     )
-    # Used twice (gram frequencies and candidate lookup), so it is written once.
-    index = materialize(gram_index(names), "name_grams")
-    freq = index.where(F.char_length("gram") == 3).groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
+    short = q.where(F.char_length("_q").between(1, 2)).select("query_id", F.col("_q").alias("gram"))
+    of_short = gram_index(names, (1, 2)).join(short.select("gram").distinct(), "gram", "left_semi")
+    answers = short.join(_first_names(of_short, "gram"), "gram").select("query_id", "athlete_display_name")
 
-    short = q.where(F.char_length("_q").between(1, 2)).select("query_id", "_q", F.col("_q").alias("gram"))
+    # Used twice (gram frequencies and candidate lookup), so it is written once.
+    index = materialize(gram_index(names, (3,)), "name_grams")
+    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
     long_grams = q.where(F.char_length("_q") >= 3).select(
         "query_id", "_q", F.explode(F.array_distinct(_grams(F.col("_q"), 3))).alias("gram")
     )
@@ -67,8 +75,7 @@ def search_names(names: DataFrame, queries: DataFrame) -> DataFrame:
         .groupBy("query_id", "_q")
         .agg(F.min_by("gram", F.coalesce("_freq", F.lit(0))).alias("gram"))
     )
-    probes = short.unionByName(rarest)
-    found = probes.join(index, "gram").where(F.col("_low").contains(F.col("_q"))).select("query_id", "athlete_display_name")
+    found = rarest.join(index, "gram").where(F.col("_low").contains(F.col("_q"))).select("query_id", "athlete_display_name")
 
     # At most SEARCH_LIMIT names reach the driver.
     first = [r["athlete_display_name"] for r in names.orderBy("athlete_display_name").limit(SEARCH_LIMIT).collect()]
@@ -76,13 +83,8 @@ def search_names(names: DataFrame, queries: DataFrame) -> DataFrame:
         "query_id", F.explode(F.array(*[F.lit(n) for n in first]).cast("array<string>")).alias("athlete_display_name")
     )
 
-    hits = found.unionByName(every)
-    w = Window.partitionBy("query_id").orderBy("athlete_display_name")
-    return (
-        hits.withColumn("position", F.row_number().over(w))
-        .where(F.col("position") <= SEARCH_LIMIT)
-        .select("query_id", F.col("position").cast("int"), "athlete_display_name")
-    )
+    hits = _first_names(found.unionByName(answers).unionByName(every), "query_id")
+    return hits.select("query_id", F.col("position").cast("int"), "athlete_display_name")
 
 
 def lookup_players(players: DataFrame, queries: DataFrame) -> DataFrame:
@@ -90,10 +92,10 @@ def lookup_players(players: DataFrame, queries: DataFrame) -> DataFrame:
 
     Unknown names (and NULL texts) give found = false, NULL identity columns and probability 0.
     """
-    firsts = first_per_name(players).select(
+    look = queries.where(F.col("kind") == "lookup").select("query_id", "query_text")
+    firsts = first_of_names(players, look.select("query_text")).select(
         "season", "athlete_id", "athlete_display_name", "team_display_name", "draft_season", "overall_pick", "pred_prob"
     )
-    look = queries.where(F.col("kind") == "lookup").select("query_id", "query_text")
     j = look.join(firsts, look["query_text"] == firsts["athlete_display_name"], "left")
     found = firsts["athlete_display_name"].isNotNull()
     return j.select(

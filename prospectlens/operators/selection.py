@@ -14,13 +14,23 @@ from pyspark.sql import functions as F
 
 from prospectlens.schemas import CANONICAL_ORDER
 
+#: The id under which the feed lists everybody whom it cannot name.
+CATCH_ALL_ATHLETE = 0
+
 
 def latest_season(linked: DataFrame) -> DataFrame:
-    """Every row whose season is the latest of its athlete_id (NULL ids form one group); ties all survive."""
-    latest = linked.groupBy("athlete_id").agg(F.max("season").alias("_latest"))
-    l, r = linked.alias("l"), latest.alias("r")
-    cond = F.col("l.athlete_id").eqNullSafe(F.col("r.athlete_id")) & (F.col("l.season") == F.col("r._latest"))
-    return l.join(r, cond, "left_semi")
+    """Every row whose season is the latest of its athlete_id (NULL ids form one group); ties all survive.
+
+    The catch-all athlete and the rows without an id can be a large part of the table. They are compared with their
+    latest seasons, two numbers, so that only the rows of real athletes are joined on their id.
+    """
+    catch_all, missing = F.col("athlete_id") == CATCH_ALL_ATHLETE, F.col("athlete_id").isNull()
+    ends = linked.agg(*[F.max(F.when(group, F.col("season"))) for group in (catch_all, missing)]).first()
+    crowds = [linked.where(group & (F.col("season") == F.lit(end).cast("int"))) for group, end in zip((catch_all, missing), ends)]
+    athletes = linked.where(F.col("athlete_id") != CATCH_ALL_ATHLETE)
+    latest = athletes.groupBy("athlete_id").agg(F.max("season").alias("season"))
+    kept = athletes.join(latest, ["athlete_id", "season"], "left_semi")
+    return kept.select(*linked.columns).unionByName(crowds[0]).unionByName(crowds[1])
 
 
 def nulls_last_key(cols: Sequence[str]) -> list[Column]:
@@ -49,6 +59,12 @@ def first_per_name(players: DataFrame) -> DataFrame:
     return first_in_order(players.where(F.col("athlete_display_name").isNotNull()), ["athlete_display_name"])
 
 
+def first_of_names(players: DataFrame, names: DataFrame) -> DataFrame:
+    """``first_per_name`` of the names in the only column of ``names``; other players are not aggregated."""
+    wanted = names.toDF("athlete_display_name").distinct()
+    return first_per_name(players.join(wanted, "athlete_display_name", "left_semi").select(*players.columns))
+
+
 def dedupe_picks(picks: DataFrame) -> DataFrame:
     """One college pick per (name key, draft year): the lowest pick, then round, team and school."""
     order = ["overall_pick", "draft_round", "draft_team", "college"]

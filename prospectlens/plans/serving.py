@@ -17,6 +17,7 @@ from prospectlens.functions.numeric import round_half_even
 from prospectlens.operators.cumulative import percentile_of_probes
 from prospectlens.operators.logistic import LogisticFit, fit_from_coefficients
 from prospectlens.operators.pages import look_up_pages
+from prospectlens.operators.selection import first_of_names
 from prospectlens.operators.selection import first_per_name as _first_per_name
 from prospectlens.plans.model import published
 from prospectlens.plans.scored import table_path
@@ -184,7 +185,9 @@ def scenario_sensitivity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if curves of every stat line, each feature in turn."""
     players, fit = _model(spark, data_dir)
     maxima = scenarios.feature_maxima(players)
-    return scenarios.sweep(_scenarios(spark, data_dir), ["scenario_id"], fit, maxima, list(FEATURES))
+    # each stat line becomes 300 rows, so the few files of lines are dealt to all tasks first
+    lines = _scenarios(spark, data_dir).repartition("scenario_id")
+    return scenarios.sweep(lines, ["scenario_id"], fit, maxima, list(FEATURES))
 
 
 # Names and lookups.
@@ -236,12 +239,15 @@ def pair_players(spark: SparkSession, data_dir: str) -> DataFrame:
     players, fit = _model(spark, data_dir)
     pairs = feeds.load_player_pairs(spark, table_path(data_dir, "player_pairs"))
     scen = scenarios.scenario_rows(_scenarios(spark, data_dir)).withColumn("pred_prob", fit.probability())
-    return compare.pair_players(pairs, _first_per_name(players), scen)
+    # one row per requested name, used for both sides
+    firsts = materialize(first_of_names(players, compare.requested_names(pairs)), "requested_players")
+    return compare.pair_players(pairs, firsts, scen)
 
 
 def compare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star ratings of both sides of every request."""
-    return compare.compare_ratings(pair_players(spark, data_dir), _players(spark, data_dir))
+    paired = materialize(pair_players(spark, data_dir), "pairs")  # used for both probes and for the names
+    return compare.compare_ratings(paired, _players(spark, data_dir))
 
 
 def compare_stats(spark: SparkSession, data_dir: str) -> DataFrame:

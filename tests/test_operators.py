@@ -184,9 +184,11 @@ def test_latest_season_keeps_ties_and_null_ids(spark):
         _row(2023, 1, "Sam", "North", 10, 12.0),
         _row(2022, None, "X", "North", 10, 12.0),
         _row(2021, None, "Y", "North", 10, 12.0),
+        _row(2021, 0, "Unrostered Player", "East", 10, 12.0),
+        _row(2020, 0, "Unrostered Player", "East", 10, 12.0),
     ]
     got = sorted((r["season"], r["team_display_name"]) for r in latest_season(_players(spark, rows)).collect())
-    assert got == [(2022, "North"), (2024, "North"), (2024, "West")]
+    assert got == [(2021, "East"), (2022, "North"), (2024, "North"), (2024, "West")]
 
 
 def test_request_kpis_against_brute_force(spark):
@@ -228,6 +230,31 @@ def test_board_page_and_search(spark):
     assert board_page(board, 2).count() == 5
     hits = search_board(board, "player 1", {"College": "nor", "PPG": (10.0, 19.0)})
     assert sorted(r["position"] for r in hits.collect()) == [11, 13, 15, 17, 19]
+    assert search_board(board, "5.0").count() == 0
+    assert [r["position"] for r in search_board(board, column_filters={"PPG": "45"}).collect()] == [45]
+
+
+def test_values_that_most_rows_share_keep_every_row(spark):
+    # Made-up values: zero fills two thirds of one group, the other group is small, and some rows have no value.
+    rows = [(i, "big", 0.0 if i % 3 else float(i)) for i in range(900)] + [(i, None, float(i % 4)) for i in range(900, 920)]
+    rows += [(i, "big", None) for i in range(920, 1000)]
+    table = spark.createDataFrame(rows, "id long, g string, v double")
+    got = {r["id"]: r["percentile"] for r in percentile_of_rows(table, "v", groups=["g"]).collect()}
+    assert len(got) == 1000
+    for i, g, v in rows:
+        values = [w for _, h, w in rows if h == g and w is not None]
+        assert got[i] is None if v is None else got[i] == pytest.approx(100 * sum(w <= v for w in values) / len(values))
+
+
+def test_short_searches_find_the_first_names(spark):
+    names = spark.createDataFrame([(f"Al {i:03d}",) for i in range(150)] + [("Bo",)], "athlete_display_name string")  # made up
+    asked = [(1, "a"), (2, "AL"), (3, "bo"), (4, "zz"), (5, "l 14"), (6, "a")]
+    queries = spark.createDataFrame([(i, q, "search") for i, q in asked], "query_id long, query_text string, kind string")
+    found = {}
+    for row in search_names(names, queries).orderBy("query_id", "position").collect():
+        found.setdefault(row.query_id, []).append(row.athlete_display_name)
+    first = [f"Al {i:03d}" for i in range(100)]
+    assert found == {1: first, 2: first, 3: ["Bo"], 5: [f"Al {i}" for i in range(140, 150)], 6: first}
 
 
 def test_grouped_percentiles_equal_grouped_cume_dist(spark):
