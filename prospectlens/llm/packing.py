@@ -3,8 +3,8 @@
 A sequence has room for so many tokens, segments and loss-bearing tokens. Each sequence is filled with the example
 whose needs point most in the direction of what is left (the largest dot product of the two, as shares of the
 limits). When no example fits whole, the largest one is cut to fill the sequence. Each task packs the rows of its own
-partition, a window of examples at a time; what is left over at its end is cut into sequences whose lengths are
-powers of two, which need no padding.
+partition, a window of examples at a time. A sequence that another limit closes before it is full of tokens, and what
+is left over at the end, are cut into sequences whose lengths are powers of two, which need no padding.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from prospectlens.llm.chunks import tokenizer_encoder
 
 #: Tokens that a task gathers before it packs them.
 WINDOW_TOKENS = 1 << 21
-#: The needs of an example of which nothing is left: more than any sequence has room for.
+#: The needs of a group without examples: more than any sequence has room for.
 GONE = 1e18
 #: Texts that are tokenised together.
 TEXTS_AT_ONCE = 256
@@ -66,43 +66,71 @@ def _take(example: Example, length: int) -> Piece:
     return piece
 
 
+class Waiting:
+    """Examples that wait for a place, in groups with the same needs: a choice looks at each group once."""
+
+    def __init__(self, limits: Limits):
+        self._most = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=float)
+        self._groups: dict[tuple[int, int], int] = {}
+        self._examples: list[list[Example]] = []
+        self._needs = np.full((64, 3), GONE)
+        self.left = 0
+
+    def add(self, example: Example) -> None:
+        tokens = len(example.ids) - example.start
+        needs = tokens, example.loss(tokens)
+        group = self._groups.setdefault(needs, len(self._examples))
+        if group == len(self._examples):
+            self._examples.append([])
+            if group == len(self._needs):
+                self._needs = np.concatenate([self._needs, np.full_like(self._needs, GONE)])
+        self._needs[group] = needs[0], 1, needs[1]
+        self._examples[group].append(example)
+        self.left += 1
+
+    def _pop(self, group: int) -> Example:
+        example = self._examples[group].pop()
+        if not self._examples[group]:
+            self._needs[group] = GONE
+        self.left -= 1
+        return example
+
+    def best(self, room: np.ndarray) -> Example | None:
+        """Take out the example that fits whole and points most in the direction of ``room``; none may fit."""
+        value = np.where((self._needs <= room).all(axis=1), (self._needs / self._most) @ (room / self._most), -1.0)
+        group = int(value.argmax())
+        return self._pop(group) if value[group] >= 0 else None
+
+    def largest(self) -> Example:
+        """Take out one of the examples with most tokens."""
+        return self._pop(int(np.where(self._needs[:, 0] < GONE, self._needs[:, 0], -1).argmax()))
+
+
 def pack(examples: list[Example], limits: Limits) -> Iterator[list[Piece]]:
     """Pack all of ``examples`` into sequences; only the last can have room for more tokens, unless another limit binds."""
-    waiting = []
+    waiting = Waiting(limits)
     for example in examples:
         while example.longest(limits.tokens, limits.loss_tokens) == limits.tokens:
             yield [_take(example, limits.tokens)]
         while example.start < len(example.ids):
             part = _take(example, example.longest(limits.tokens, limits.loss_tokens))
-            waiting.append(Example(example.key, example.ids[: part[1] + part[2]], part[1], example.loss_from))
-    most = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=float)
-    needs = np.array([[len(e.ids) - e.start, 1, e.loss(len(e.ids) - e.start)] for e in waiting], float).reshape(-1, 3)
-    left = len(waiting)
-    while left:
-        room, sequence = most.copy(), []
-        while left and room[0] > 0 and room[1] > 0:
-            value = np.where((needs <= room).all(axis=1), (needs / most) @ (room / most), -1.0)
-            best = int(value.argmax())
-            if value[best] >= 0:
-                length = len(waiting[best].ids) - waiting[best].start
-            else:  # none fits whole: cut the one that needs most
-                best = _largest(needs)
-                length = waiting[best].longest(int(room[0]), int(room[2]))
-                if length == 0:
-                    break
-            example = waiting[best]
-            room -= (length, 1, example.loss(length))
-            sequence.append(_take(example, length))
-            rest = len(example.ids) - example.start
-            needs[best] = (rest, 1, example.loss(rest)) if rest else GONE
-            left -= not rest
+            waiting.add(Example(example.key, example.ids[: part[1] + part[2]], part[1], example.loss_from))
+    while waiting.left:
+        room, sequence = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=float), []
+        while waiting.left and room[0] > 0 and room[1] > 0:
+            # if none fits whole, the one that needs most is cut
+            example = waiting.best(room) or waiting.largest()
+            length = example.longest(int(room[0]), int(room[2]))
+            if length:
+                room -= (length, 1, example.loss(length))
+                sequence.append(_take(example, length))
+            if example.start < len(example.ids):
+                waiting.add(example)
+            if not length:
+                break
         yield sequence
 
 
-def _largest(needs: np.ndarray) -> int:
-    return int(np.where(needs[:, 0] < GONE, needs[:, 0], -1).argmax())
-
-
 def in_powers_of_two(sequence: list[Piece]) -> Iterator[list[Piece]]:
     """Cut an unfilled sequence into sequences whose lengths are powers of two, longest first."""
     total, pieces = sum(length for _, _, length in sequence), list(reversed(sequence))
@@ -119,6 +147,12 @@ def in_powers_of_two(sequence: list[Piece]) -> Iterator[list[Piece]]:
             yield part
 
 
+def without_padding(sequence: list[Piece], limits: Limits) -> Iterator[list[Piece]]:
+    """The sequence itself if it is full of tokens, else its parts with lengths that need no padding."""
+    full = sum(length for _, _, length in sequence) == limits.tokens
+    return iter([sequence]) if full else in_powers_of_two(sequence)
+
+
 def pack_texts(
     examples: DataFrame,
     tokenizer_path: str,
@@ -146,7 +180,7 @@ def pack_texts(
         def rows(sequences: Iterator[list[Piece]]) -> Iterator[pa.RecordBatch]:
             nonlocal next_id
             out = []
-            for sequence in sequences:
+            for sequence in (part for whole in sequences for part in without_padding(whole, limits)):
                 offset = 0
                 for example, start, length in sequence:
                     ids = example.ids[start : start + length].tobytes()
@@ -179,8 +213,7 @@ def pack_texts(
                     sizes = {k: v for k, v in sizes.items() if k in kept}
                     gathered = sum(len(e.ids) - e.start for e in window)
         full, last = _split_last(pack(window, limits), limits)
-        yield from rows(full)
-        yield from rows(in_powers_of_two(last))
+        yield from rows([*full, last])
 
     def _batch(out: list[tuple]) -> pa.RecordBatch:
         kinds = ["int64", "int64", "binary", "int64", "int64", "int64"]
