@@ -1,7 +1,8 @@
 """Pseudonyms for personal data that keep its format, as column expressions.
 
 Numbers and dates are checked first: card numbers by their check digit, addresses by their range, dates by the
-calendar. A Feistel network with a secret key then permutes each value among the values of the same format. Equal
+calendar. Phone numbers are looked for in their international form, with a plus sign, and dates with slashes are read
+as month, day and year. A Feistel network with a secret key then permutes each value among the values of the same format. Equal
 values therefore get equal pseudonyms in all documents, different values get different ones, and a card number still
 has a valid check digit. Whoever lacks the key cannot tell which value a pseudonym stands for.
 """
@@ -27,6 +28,12 @@ ANY = "|".join([EMAIL, ADDRESS, PHONE, DATE, CARD])
 ROUNDS = 8
 #: Days that are permuted among each other: about two centuries from 1900, and as many before and after.
 PERIOD, PERIOD_PARTS = 72_900, (270, 270)
+#: The periods that the years 1 and 9999 cut short, by number, and the parts of their days.
+SHORT_PERIODS = {-10: (5, 7_499), 40: (32, 1_327)}
+#: Days from 1 January of the year 1 to 1900.
+DAYS_BEFORE = 693_595
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 def _draw(key: str, *parts: Column) -> Column:
@@ -111,10 +118,14 @@ def _card_alone(found: Column, key: str) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    country = F.regexp_extract(found, r"^\+\d{1,3}(?=[ (-])", 0)
-    rest = F.substr(found, F.length(country) + 1)
-    digits = permuted_digits(F.regexp_replace(rest, r"\D", ""), key, "phone")
-    return F.concat(country, _let(digits, lambda d: _written_as(d, rest)))
+    """The country code stays. The other digits change in the same way however the number is written."""
+
+    def change(digits: Column) -> Column:
+        country = F.regexp_extract(digits, COUNTRY, 0)
+        rest = permuted_digits(F.substr(digits, F.length(country) + 1), key, "phone")
+        return _let(F.concat(country, rest), lambda d: _written_as(d, found))
+
+    return _let(F.regexp_replace(found, r"\D", ""), change)
 
 
 def _address(found: Column, key: str) -> Column:
@@ -134,8 +145,12 @@ def _date(found: Column, key: str) -> Column:
         day = F.call_function("unix_date", F.to_date(F.try_to_timestamp(found, F.lit(form)))).cast("long") + 25_567
 
         def change(n: Column) -> Column:
-            low, high = (F.lit(part).cast("long") for part in PERIOD_PARTS)
-            moved = n - F.pmod(n, F.lit(PERIOD)) + permuted(F.pmod(n, F.lit(PERIOD)), high, low, key, "date")
+            period = F.floor(n / PERIOD)
+            high, low = (F.lit(part).cast("long") for part in PERIOD_PARTS)
+            for number, parts in SHORT_PERIODS.items():
+                high, low = (F.when(period == number, F.lit(p).cast("long")).otherwise(q) for p, q in zip(parts, (high, low)))
+            begin = F.greatest(period * PERIOD, F.lit(-DAYS_BEFORE).cast("long"))
+            moved = begin + permuted(n - begin, high, low, key, "date")
             return F.date_format(F.call_function("date_from_unix_date", (moved - 25_567).cast("int")), form)
 
         return F.coalesce(_let(day, change), found)
