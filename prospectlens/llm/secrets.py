@@ -2,7 +2,8 @@
 
 A long string of letters, digits and a few signs is a secret if a Markov model of random strings explains it much
 better than one of ordinary identifiers. The models are trained from labelled samples: strings that the patterns
-found, random strings of common alphabets, and the other words of a bounded sample of documents.
+found, random strings of common alphabets, and the other words of a bounded sample of documents, alone and put together
+as names in programs, files and links are. UUIDs name things, so they are no secrets.
 """
 
 from __future__ import annotations
@@ -28,16 +29,23 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 #: Shortest value of an assignment.
 LEAST_ASSIGNED = 6
-#: What the character models judge: long enough to tell, with a digit, not part of a longer word.
-CANDIDATE = re.compile(r"(?<![\w+/=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}(?![\w+/=-])")
+#: What the character models judge: long enough to tell, with a letter, not part of a longer word, and no UUID.
+UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![\w+/=-])"
+CANDIDATE = re.compile(rf"(?<![\w+/=-])(?!{UUID})(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{{16,}}(?![\w+/=-])")
+#: Fewest different characters of a random string; fewer make a pattern.
+LEAST_DIFFERENT = 8
 #: Words that show what ordinary identifiers look like.
 WORD = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+NAME_WORD = re.compile(r"\b[A-Za-z]{3,12}\b")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Alphabets of random strings, the narrowest first.
 RANDOM_ALPHABETS = {"hex": "0123456789abcdef", "upper": ALPHABET[:26] + ALPHABET[52:62], "mixed": ALPHABET[:62]}
 KINDS = ("assign", "access", "hex", "random")
-#: How much likelier, as a natural logarithm, a secret is as a random string than as an identifier.
-LEAST_LIKELIHOOD_RATIO = 20.0
+#: How much likelier, as a natural logarithm for each character, a secret is as a random string than as an identifier.
+#: Of held-out strings of 16 letters and digits, 99 in 100 random ones lie above, and all names made of words below.
+LEAST_LIKELIHOOD_RATIO = 1.75
+#: What stands between the words of a name; without a sign or with a digit, each word begins with a capital.
+NAME_SIGNS = ("", "_", "-", "/", "2")
 SPAN_SCHEMA = "array<struct<kind:string,start:int,end:int>>"
 
 Span = tuple[int, int, str]
@@ -75,27 +83,44 @@ class CharacterModels:
         return float(max(random_ones, default=-math.inf) - self._log["ordinary"][pairs].sum())
 
 
+def _beside(pattern: re.Pattern, text: str, spans: list[Span]) -> Iterator[re.Match]:
+    """Matches that overlap none of ``spans``; both are passed once, in text order."""
+    ordered, i = sorted(spans), 0
+    for match in pattern.finditer(text):
+        while i < len(ordered) and ordered[i][1] <= match.start():
+            i += 1
+        if i == len(ordered) or ordered[i][0] >= match.end():
+            yield match
+
+
+def _names(words: list[str]) -> Iterator[str]:
+    """Names of four neighbouring words each, joined in every way in turn."""
+    for i in range(0, len(words) - 3, 4):
+        sign = NAME_SIGNS[i // 4 % len(NAME_SIGNS)]
+        yield sign.join(word.capitalize() if sign in ("", "2") else word.lower() for word in words[i : i + 4])
+
+
 def find_secrets(text: str, models: CharacterModels) -> list[Span]:
     """All secrets of a text, by start and then in the order of ``KINDS``."""
     spans = pattern_spans(text)
-    for match in CANDIDATE.finditer(text):
-        start, end = match.span()
-        free = all(end <= s or start >= e for s, e, _ in spans)
-        if free and models.ratio(match[0]) >= LEAST_LIKELIHOOD_RATIO:
-            spans.append((start, end, "random"))
+    for match in list(_beside(CANDIDATE, text, spans)):
+        value = match[0]
+        if len(set(value)) >= LEAST_DIFFERENT and models.ratio(value) >= LEAST_LIKELIHOOD_RATIO * len(value):
+            spans.append((*match.span(), "random"))
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
 def labelled_strings(text: str) -> Iterator[tuple[str, str]]:
-    """Sample strings of a text: what the patterns found, by the narrowest alphabet that it fits, and other words."""
+    """Sample strings of a text: what the patterns found, by the narrowest alphabet that it fits, other words, and names."""
     spans = pattern_spans(text)
     for start, end, kind in spans:
         value = text[start:end]
         if kind != "assign":
             yield next((k for k, letters in RANDOM_ALPHABETS.items() if set(value) <= set(letters)), "mixed"), value
-    for match in WORD.finditer(text):
-        if all(match.end() <= s or match.start() >= e for s, e, _ in spans):
-            yield "ordinary", match[0]
+    for match in _beside(WORD, text, spans):
+        yield "ordinary", match[0]
+    for name in _names([match[0] for match in _beside(NAME_WORD, text, spans)]):
+        yield "ordinary", name
 
 
 def train_models(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 4000) -> CharacterModels:
