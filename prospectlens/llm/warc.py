@@ -83,14 +83,14 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
 
 def _members(stream) -> Iterator[bytes]:
     """The gzip members of a stream, inflated piece by piece."""
-    inflate, content, data = zlib.decompressobj(31), bytearray(), b""
+    inflate, content, data, begun = zlib.decompressobj(31), bytearray(), b"", False
     while data := data or stream.read(READ_SIZE):
         content += inflate.decompress(data)
-        data = inflate.unused_data
+        data, begun = inflate.unused_data, not inflate.eof
         if inflate.eof:
             yield bytes(content)
             inflate, content = zlib.decompressobj(31), bytearray()
-    if content or inflate.unconsumed_tail:
+    if begun:
         raise ValueError("the archive ends within a record")
 
 
@@ -98,8 +98,13 @@ def _headers(lines: str) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines.split("\r\n")[1:])}
 
 
+def _differs(written: str | None, data: bytes) -> bool:
+    """Whether ``data`` has another SHA-1 than the one written; other digests are not checked."""
+    return (written or "").lower().startswith("sha1:") and written[5:].upper() != digest(data)[5:]
+
+
 def records(stream) -> Iterator[Record]:
-    """Read an archive sequentially; a wrong length or digest is an error."""
+    """Read an archive sequentially; a wrong length is an error, and so is a wrong SHA-1 digest where a record has one."""
     for member in _members(stream):
         end = member.index(b"\r\n\r\n")
         headers = _headers(member[:end].decode())
@@ -107,13 +112,13 @@ def records(stream) -> Iterator[Record]:
         block = member[end + 4 : end + 4 + length]
         if len(block) != length or member[end + 4 + length :] != b"\r\n\r\n":
             raise ValueError(f"{headers.get('warc-record-id')}: the block is not {length} bytes long")
-        if headers["warc-block-digest"] != digest(block):
+        if _differs(headers.get("warc-block-digest"), block):
             raise ValueError(f"{headers.get('warc-record-id')}: the block does not match its digest")
         http, payload = {}, block
         if headers.get("content-type", "").startswith("application/http"):
             head, _, payload = block.partition(b"\r\n\r\n")
             http = _headers(head.decode())
-        if headers["warc-type"] == "response" and headers["warc-payload-digest"] != digest(payload):
+        if headers["warc-type"] == "response" and _differs(headers.get("warc-payload-digest"), payload):
             raise ValueError(f"{headers.get('warc-record-id')}: the payload does not match its digest")
         yield Record(headers["warc-type"], headers, http, payload)
 
@@ -178,11 +183,13 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema=PAGES)
 
     def _row(record: Record) -> dict:
-        sha1 = base64.b32decode(record.headers["warc-payload-digest"].removeprefix("sha1:")).hex()
+        written = record.headers.get("warc-payload-digest", "")
+        known = written.lower().startswith("sha1:")
+        size = record.http.get("content-length") if record.kind == "revisit" else len(record.payload)
         return {
             "page_id": page_of(record.headers["warc-record-id"]),
-            "payload_bytes": int(record.http["content-length"]),
-            "payload_digest": sha1,
+            "payload_bytes": None if size is None else int(size),
+            "payload_digest": base64.b32decode(written[5:].upper()).hex() if known else hashlib.sha1(record.payload).hexdigest(),
             "record_type": record.kind,
             "refers_to": page_of(record.headers.get("warc-refers-to")),
         }
