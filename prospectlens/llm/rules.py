@@ -19,16 +19,14 @@ from prospectlens.session import materialize
 SPACES = " \t\n\x0b\x0c\r"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Columns that carry steps of the counts; their names are out of the way of a table's own.
-WORDS, GRAMS, SORTED, BITS = "__rule_words", "__rule_grams", "__rule_sorted", "__rule_bits"
+WORDS, GRAMS, SORTED = "__rule_words", "__rule_grams", "__rule_sorted"
 
 
 def with_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """Add the counts of ``COUNTS`` over every whole text; a null text has no words.
 
-    Repeated three-word windows are found by sorting: each window is a number whose high bits are a hash of its words
-    and whose low bits are its position, so equal windows end up next to each other. That takes n log n steps for n
-    words. The hash has at least 64 bits less those of the number of words: for texts of a million words, two
-    different windows that occur once are mistaken for equal with a chance of about one in forty.
+    Repeated three-word windows are found by sorting them by a 64-bit hash of their words and then by position, so equal
+    windows end up next to each other. That takes n log n steps for n words.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     trimmed = F.btrim(text, F.lit(SPACES))
@@ -40,7 +38,6 @@ def with_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
             "word_chars": F.char_length(F.array_join(WORDS, "")).cast("long"),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
             "__rule_lines": lines,
-            BITS: F.length(F.bin(F.size(WORDS))),
             GRAMS: F.transform(
                 F.slice(WORDS, 1, F.greatest(F.size(WORDS) - 2, F.lit(0))),
                 lambda word, i: F.xxhash64(word, F.get(WORDS, i + 1), F.get(WORDS, i + 2)),
@@ -48,23 +45,21 @@ def with_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
         }
     )
     repeats = F.size(F.array_distinct(GRAMS)) < F.size(GRAMS)
-    placed = F.transform(GRAMS, lambda gram, i: F.call_function("shiftleft", gram, F.col(BITS)).bitwiseOR(i.cast("long")))
-    counted = counted.withColumn(SORTED, F.when(repeats, F.sort_array(placed)).otherwise(F.array().cast("array<long>")))
+    placed = F.transform(GRAMS, lambda gram, i: F.struct(gram.alias("gram"), i.alias("place")))
+    nothing = F.array().cast("array<struct<gram:bigint,place:int>>")
+    counted = counted.withColumn(SORTED, F.when(repeats, F.sort_array(placed)).otherwise(nothing))
 
-    def same(one: Column, other: Column) -> Column:
-        return F.coalesce(F.call_function("shiftright", one.bitwiseXOR(other), F.col(BITS)) == 0, F.lit(False))
+    def same(one: Column, i: Column) -> Column:
+        return F.coalesce(one["gram"] == F.get(SORTED, i)["gram"], F.lit(False))
 
-    again = F.filter(
-        SORTED, lambda key, i: same(key, F.get(SORTED, i + 1)) | ((i > 0) & same(key, F.get(SORTED, F.greatest(i - 1, F.lit(0)))))
-    )
-    low = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(BITS)) - 1
-    covered = F.flatten(F.transform(again, lambda key: F.transform(F.array(*map(F.lit, range(3))), lambda k: key.bitwiseAND(low) + k)))
+    again = F.filter(SORTED, lambda one, i: same(one, i + 1) | same(one, i - 1))
+    covered = F.flatten(F.transform(again, lambda one: F.array(*[one["place"] + k for k in range(3)])))
     return counted.withColumns(
         {
             "n_dup_lines": (F.size("__rule_lines") - F.size(F.array_distinct("__rule_lines"))).cast("long"),
             "n_repeat_words": F.size(F.array_distinct(covered)).cast("long"),
         }
-    ).drop(WORDS, GRAMS, SORTED, BITS, "__rule_lines")
+    ).drop(WORDS, GRAMS, SORTED, "__rule_lines")
 
 
 def base_failed() -> Column:
@@ -85,9 +80,15 @@ def quality_rules(text_column: str = "text") -> dict[str, Column]:
     }
 
 
-def cascade_order(documents: DataFrame, rules: dict[str, Column], size: int = 2000, id_column: str = "doc_id") -> list[str]:
-    """The names of ``rules``, those with most rejections per second first, as measured on ``size`` documents at most."""
+def cascade_order(
+    documents: DataFrame, rules: dict[str, Column], size: int = 2000, id_column: str = "doc_id", text_column: str = "text"
+) -> list[str]:
+    """The names of ``rules``, those with most rejections per second first, as measured on ``size`` documents at most.
+
+    The sample is stored before its words are counted, so that no others are.
+    """
     sample = materialize(bounded_sample(documents, size, id_column), "rule-sample")
+    sample = materialize(with_counts(sample, text_column), "rule-sample-counts")
 
     def timed(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
@@ -108,7 +109,7 @@ def judge(documents: DataFrame, rules: dict[str, Column] | None = None, id_colum
     counted = with_counts(documents, text_column)
     rules = quality_rules(text_column) if rules is None else rules
     rejected = F.col("base_failed")
-    for name in cascade_order(counted, rules, id_column=id_column):
+    for name in cascade_order(documents, rules, id_column=id_column, text_column=text_column):
         rejected = rejected | F.coalesce(rules[name], F.lit(False))
     # A filter on a column that is not deterministic stays above it; else the optimiser would repeat all steps of the
     # counts within the filter, once for each time that they are used.
