@@ -32,6 +32,8 @@ LATIN_PATTERN = (
 )
 #: Longer pieces, in bytes, are merged with a heap: the query would take a step over the whole piece per merge.
 LONGEST_PIECE = 500
+#: What the steps of one query hold together, in ids: a piece of n bytes takes up to n steps with up to n ids each.
+QUERY_IDS = 8_000_000
 #: Texts that are encoded together.
 TEXTS_AT_ONCE = 1024
 #: Pieces and runs of ids that a worker remembers, none of them longer than so many characters.
@@ -85,7 +87,7 @@ class BytePairs:
             for cut in range(1, len(token))
             if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
         }
-        self._con = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self._con = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         merges = np.array([(left << 32 | right, merged) for (left, right), merged in self._merged.items()])
         self._load("merges", {"pair": merges[:, 0], "merged": merges[:, 1].astype("i4")})
         written = [token.decode("latin-1") for token in ranks]
@@ -119,8 +121,8 @@ class BytePairs:
                 ids[piece] = np.array(self._merge_long(written), "<u4").tobytes()
             else:
                 todo[piece] = written
-        if todo:
-            ids.update(zip(todo, self._merge(list(todo.values())), strict=True))
+        for part in _bounded(sorted(todo, key=lambda piece: len(todo[piece])), lambda piece: len(todo[piece]) ** 2):
+            ids.update(zip(part, self._merge([todo[piece] for piece in part]), strict=True))
         return ids
 
     def _merge(self, pieces: list[bytes]) -> list[bytes]:
@@ -171,6 +173,19 @@ class BytePairs:
         return {run: text.encode("latin-1") for run, text in zip(runs, written, strict=True)}
 
 
+def _bounded(pieces: list[str], size: Callable[[str], int]) -> Iterator[list[str]]:
+    """The pieces in parts that hold ``QUERY_IDS`` together at most."""
+    part, held = [], 0
+    for piece in pieces:
+        if part and held + size(piece) > QUERY_IDS:
+            yield part
+            part, held = [], 0
+        part.append(piece)
+        held += size(piece)
+    if part:
+        yield part
+
+
 def _look_up(split: list[list], known: dict, find: Callable[[list], dict]) -> list[bytes]:
     """Join what each part stands for. Parts that are not ``known`` are found together, and remembered if short."""
     missing = set().union(*split).difference(known)
