@@ -79,6 +79,16 @@ def test_byte_pairs_equal_the_library_and_decode(spark, documents, tokenizers_fo
         assert row.decoded.decode() == texts[row.doc_id]
 
 
+def test_long_letter_runs_are_merged_in_parts(tokenizers_folder, monkeypatch):
+    chance = random.Random(9)
+    pairs = byte_pairs.byte_pairs(os.path.join(tokenizers_folder, "byte_bpe_50k.tiktoken"))
+    runs = ["".join(chance.choices("กขคงจฉชซดตถทนบปผพฟมยรลวสหอ", k=chance.randrange(20, 160))) for _ in range(60)]  # made up
+    together = pairs._encode_pieces(runs)
+    monkeypatch.setattr(byte_pairs, "QUERY_IDS", 200_000)
+    assert pairs._encode_pieces(runs) == together
+    assert all(np.frombuffer(ids, "<u4").tolist() == pairs._merge_long(run.encode()) for run, ids in together.items())
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 32])
 def test_ids_unpack_as_packed(width):
     ids = np.random.default_rng(width).integers(0, 2**width, 640, dtype="u8").astype("<u4")
@@ -113,6 +123,13 @@ def test_packing_keeps_the_limits_and_every_token():
     assert seen == Counter((k, i) for k, n in enumerate(sizes) for i in range(n))
 
 
+def test_short_examples_leave_no_padding(spark, tokenizers_folder):
+    rows = spark.createDataFrame([(i, f"river walks {i % 7}") for i in range(3000)], "doc_id long, text string")
+    pieces = packing.pack_texts(rows, os.path.join(tokenizers_folder, "word_bpe_49k.json"), 1)
+    sizes = pieces.groupBy("sequence_id").agg(F.sum(F.octet_length("ids") / 4).cast("int").alias("n"), F.count("*").alias("pieces"))
+    assert all(r.n & (r.n - 1) == 0 and r.n <= 2048 and r.pieces <= 64 for r in sizes.collect())
+
+
 def test_packed_texts_hold_every_id_once(documents, tokenizers_folder):
     rows = packing.pack_texts(documents.where("doc_id <> 3"), os.path.join(tokenizers_folder, "word_bpe_49k.json"), 1).collect()
     for doc_id in {r.doc_id for r in rows}:
@@ -153,6 +170,10 @@ def test_secrets_are_found_and_masked(spark, documents):
     spans = secrets.find_secrets(text, models)
     assert [(text[s:e], kind) for s, e, kind in spans] == [('Token = "abc123def', "assign"), (key, "access"), (unnamed, "random")]
     assert secrets.find_secrets("token=x: secret: yes, an ordinary text of the river2 and the stone", models) == []
+    letters, short = "".join(chance.choices(secrets.ALPHABET[:52], k=24)), "".join(chance.choices(secrets.ALPHABET[:62], k=16))
+    assert [k for _, _, k in secrets.find_secrets(f"{letters} or {short}", models)] == ["random", "random"]
+    names = "theStoneOfRiver2WalksUnder river/walks/under/quick/Lamp paper-cloud-north-small-green"
+    assert secrets.find_secrets(f"{names} 123e4567-e89b-12d3-a456-426614174000 {'x' * 90} 4485275742308327", models) == []
     rows = spark.createDataFrame([(text,), (None,), ("",)], "text string")
     hidden = [r[0] for r in rows.select(secrets.masked(F.col("text"), models)).collect()]
     assert hidden == ['café [secret]" [secret] then [secret] thereafterunderstandings', None, ""]
@@ -170,6 +191,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [m.text for m in made[3:]] == texts[3:] and made[2].n_values == 3
 
 
+def test_phone_numbers_and_dates_keep_their_links(spark):
+    forms = ["+10175557713", "+1 017 555 7713", "+1-017-555-7713", "+1 (017) 555-7713", "+44 20 7946 0958"]  # made up for this test
+    dates = ["0001-01-01", "1899-12-31", "1900-01-01", "2099-08-05", "9999-12-31"]
+    rows = spark.createDataFrame([(t,) for t in forms + dates], "text string").select(pseudonyms.pseudonymised(F.col("text"), "k").alias("m"))
+    made = [r.m.text for r in rows.collect()]
+    assert len({re.sub(r"\D", "", phone) for phone in made[:4]}) == 1 and made[0] != forms[0]
+    for new, old in zip(made[:5], forms, strict=True):
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old)
+    assert all(phone.startswith("+1") for phone in made[:4]) and made[4].startswith("+44 ")
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\d", date) and date >= "0001" for date in made[5:]) and len(set(made[5:])) == 5
+
+
+def test_dates_are_permuted_within_their_period(spark):
+    days = spark.range(36_524).select(F.date_format(F.expr("date_sub(date'9999-12-31', int(id))"), "yyyy-MM-dd").alias("text"))
+    made = days.select(pseudonyms.pseudonymised(F.col("text"), "k").getField("text").alias("text"))
+    assert made.distinct().count() == days.count() and made.agg(F.max(F.length("text"))).first()[0] == 10
+
+
 def test_cards_beside_other_numbers(spark):
     card, grouped = "4485275742308327", "4485 2757 4230 8327"  # made up for this test
     around = ["{} 12/27", "no 12 {}", "{} 123", "{}", "2024 {}", "{} 2024", "{} 10.0.0.1"]
@@ -301,8 +340,11 @@ def test_damaged_archive_is_an_error():
     content = zlib.decompress(member, 31).replace(b"made up", b"made on")
     with pytest.raises(ValueError, match="digest"):
         list(warc.records(io.BytesIO(zlib.compress(content, wbits=31))))
-    with pytest.raises(ValueError, match="ends within"):
-        list(warc.records(io.BytesIO(member[:-20])))
+    for end in (-20, len(member) + 1, len(member) + 15):
+        with pytest.raises(ValueError, match="ends within"):
+            list(warc.records(io.BytesIO((member * 2)[:end])))
+    bare = re.sub(rb"WARC-(?:Block|Payload)-Digest: .*?\r\n", b"", zlib.decompress(member, 31))
+    assert next(warc.records(io.BytesIO(zlib.compress(bare, wbits=31)))).payload == b"<p>made up</p>"
 
 
 def test_documents_differ_in_no_more_parities_than_shingles():
