@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from prospectlens.functions.edits import near_texts
+from prospectlens.functions.names import name_key
 from prospectlens.operators.cumulative import global_positions
 from prospectlens.operators.selection import first_of_names
 from prospectlens.session import materialize
@@ -109,3 +111,24 @@ def lookup_players(players: DataFrame, queries: DataFrame) -> DataFrame:
         "overall_pick",
         F.when(found, F.col("pred_prob")).otherwise(F.lit(0.0)).alias("pred_prob"),
     )
+
+
+def suggest_names(requested: DataFrame, names: DataFrame, limit: int = 5) -> DataFrame:
+    """The closest player names for every requested name that does not exist, at most ``limit`` each.
+
+    ``requested`` has a column ``requested_name``, ``names`` the distinct ``athlete_display_name``. Names are compared by
+    their keys, at most two edits apart; ties go by code-point order. Names that share a key are equally close to any
+    request, so the first few of each key are enough, and each requested key is answered once.
+    """
+    wanted = requested.where("requested_name IS NOT NULL").distinct()
+    wanted = wanted.join(names.select(F.col("athlete_display_name").alias("requested_name")), "requested_name", "left_anti")
+    wanted = wanted.withColumn("asked", name_key("requested_name"))
+
+    def first_few(rows: DataFrame, key: str, *order: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+        return rows.withColumn("position", place).where(F.col("position") <= limit)
+
+    known = first_few(names.withColumn("known", name_key("athlete_display_name")), "known", "athlete_display_name").drop("position")
+    close = near_texts(wanted.select("asked").distinct(), known, "asked", "known")
+    answers = first_few(close, "asked", "edits", "athlete_display_name")
+    return wanted.join(answers, "asked").select("requested_name", "position", "athlete_display_name", "edits")

@@ -209,6 +209,14 @@ def search_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names_search.search_names(distinct_names(spark, data_dir), q)
 
 
+def suggest_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest player names for every lookup or comparison whose name does not exist."""
+    lookups = feeds.load_name_queries(spark, table_path(data_dir, "name_queries")).where("kind = 'lookup'").select("query_text")
+    pairs = feeds.load_player_pairs(spark, table_path(data_dir, "player_pairs"))
+    requested = lookups.union(pairs.select("player1")).union(pairs.select("player2")).toDF("requested_name")
+    return names_search.suggest_names(requested, distinct_names(spark, data_dir))
+
+
 def lookup_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact-name lookups resolved to one scored row each."""
     q = feeds.load_name_queries(spark, table_path(data_dir, "name_queries"))
