@@ -66,7 +66,9 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _codebook(points: np.ndarray, size: int, chance: np.random.Generator) -> np.ndarray:
-    """Centroids by k-means."""
+    """Centroids by k-means; a half without components, as vectors of length 1 have, needs only one."""
+    if not points.shape[1]:
+        return points[:1]
     centroids = points[chance.choice(len(points), min(size, len(points)), replace=False)]
     for _ in range(12):
         nearest = _nearest(points, centroids)

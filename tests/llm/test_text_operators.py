@@ -323,6 +323,15 @@ def test_nearest_neighbours_reach_the_recall(spark):
     assert neighbours.nearest_neighbours(few.limit(0), few, k=10).count() == 0
 
 
+def test_neighbours_of_single_numbers_and_ties(spark):
+    table = spark.createDataFrame([(i, [float(i % 3 + 1)]) for i in range(30)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id IN (0, 2)"), k=3).orderBy("query_id", "rank").collect()
+    assert [tuple(row) for row in found] == [
+        *[(0, n, i, 3.0) for n, i in enumerate((2, 5, 8), 1)],
+        *[(2, n, i, 9.0) for n, i in enumerate((5, 8, 11), 1)],
+    ]
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é</p>" * 200
     pages = [(1, "http://a.example/x y", long), (7, None, long), (-3, "http://b.example", long), (4, "u", None), (5, "u", ""), (None, "u", long)]
