@@ -8,7 +8,7 @@ and rows without an athlete id are never merged, only de-duplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MERGE_KEYS = ("game_id", "athlete_id")
@@ -19,13 +19,9 @@ def merge_latest(curated: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The curated table after merging ``batch`` into ``curated`` (None for an empty table)."""
     rows = batch if curated is None else curated.unionByName(batch)
     regular = rows.where(F.col("athlete_id").isNotNull() & (F.col("athlete_id") != CATCH_ALL_ATHLETE))
-    latest = regular.groupBy(*MERGE_KEYS).agg(F.max("ingested_at").alias("_latest"))
-    cond = (
-        F.col("l.game_id").eqNullSafe(F.col("r.game_id"))
-        & (F.col("l.athlete_id") == F.col("r.athlete_id"))
-        & (F.col("l.ingested_at") == F.col("r._latest"))
-    )
-    kept = regular.alias("l").join(latest.alias("r"), cond, "left_semi").distinct()
+    # rows are shuffled once, by player-game: repeats of a row lie in the same partition as its latest delivery
+    latest = F.max("ingested_at").over(Window.partitionBy(*MERGE_KEYS))
+    kept = regular.withColumn("_latest", latest).where(F.col("ingested_at") == F.col("_latest")).drop("_latest").distinct()
     unmerged = rows.where(F.col("athlete_id").isNull() | (F.col("athlete_id") == CATCH_ALL_ATHLETE)).distinct()
     return kept.unionByName(unmerged)
 

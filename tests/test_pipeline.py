@@ -130,6 +130,13 @@ def test_latest_delivery_wins(spark):
     assert got == [(0, 3), (0, 4), (7, 12)]
 
 
+def test_merge_shuffles_rows_once(spark, odd):
+    rows = spark.read.schema(BOX_SCORES).parquet(f"{odd}/box_scores.parquet")
+    plan = merge_latest(None, rows)._jdf.queryExecution().executedPlan().toString()
+    # one shuffle of the merged rows, one of those that are not merged
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 2
+
+
 def test_bundle_round_trip(spark, sf001):
     bundle = model.publish(spark, sf001)
     players = scored_players(spark, sf001).players
