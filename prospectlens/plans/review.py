@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospectlens.operators import draft_links, feature_subsets, progress, restatement, track_record
-from prospectlens.operators.corrections import merge_latest
+from prospectlens.operators.corrections import MERGE_KEYS, merge_latest
 from prospectlens.operators.games import played_games
 from prospectlens.operators.linkage import typed_college_picks
 from prospectlens.operators.logistic import LogisticFit, fit_from_coefficients
 from prospectlens.operators.rollup import season_stats
 from prospectlens.plans.model import published
 from prospectlens.plans.scored import scored_players, table_path
-from prospectlens.schemas import BOX_SCORES, SEASONS
+from prospectlens.schemas import BOX_SCORES, ROLLUP_COLUMNS, SEASONS
 from prospectlens.sources import feeds
 
 
@@ -22,9 +22,16 @@ def _fit(spark: SparkSession, data_dir: str) -> LogisticFit:
 
 
 def _corrected_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Played games of the covered seasons, each player-game in its latest delivery only."""
+    """Played games of the covered seasons, each player-game in its latest delivery only.
+
+    Columns that no average needs only tell whether two rows are repeats, so they travel as one hash.
+    """
     landed = feeds.read_table(spark, table_path(data_dir, "box_scores"), BOX_SCORES)
-    return played_games(merge_latest(None, landed).where(F.col("season").isin(list(SEASONS))))
+    used = list(dict.fromkeys([*MERGE_KEYS, "ingested_at", "team_id", *ROLLUP_COLUMNS]))
+    others = [F.col(c) for c in landed.columns if c not in used]
+    # the hash skips nulls, so it also gets where they are
+    narrow = landed.select(*used, F.xxhash64(*others, *[c.isNull() for c in others]).alias("others"))
+    return played_games(merge_latest(None, narrow).where(F.col("season").isin(list(SEASONS))))
 
 
 def resolve_draft_links(spark: SparkSession, data_dir: str) -> DataFrame:
