@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import random
 from collections import Counter, defaultdict
@@ -14,7 +15,7 @@ from prospectlens.functions.ratings import BOTTOM_TIER, STAR_TIERS
 from prospectlens.operators import draft_links, feature_subsets, names_search, progress, restatement, track_record
 from prospectlens.operators.logistic import fit_logistic
 from prospectlens.plans import model, pipeline, review, scored, serving
-from prospectlens.schemas import CANONICAL_ORDER, FEATURE_SOURCE, FEATURES, SEASONS
+from prospectlens.schemas import BOX_SCORES, CANONICAL_ORDER, FEATURE_SOURCE, FEATURES, SEASONS
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -237,3 +238,14 @@ def test_suggested_names(spark, folder):
     for name, key in requested.collect():
         close = [(near(key, keys[other]), other) for other in names]
         assert found[name] == sorted(pair for pair in close if pair[0] is not None)[:5]
+
+
+def test_only_needed_columns_of_games_are_compared_one_by_one(spark, tmp_path):
+    # made-up deliveries of one game: an exact repeat, and a row that differs only in which kind of rebound it lists
+    names = [field.name for field in BOX_SCORES.fields]
+    game = dict.fromkeys(names) | {"game_id": 1, "season": 2024, "athlete_id": 7, "team_id": 3, "minutes": 9.0, "points": 4}
+    game["ingested_at"] = datetime.datetime(2025, 1, 1)
+    games = [game | {"offensive_rebounds": 2}, game | {"offensive_rebounds": 2}, game | {"defensive_rebounds": 2}]
+    spark.createDataFrame([tuple(g[n] for n in names) for g in games], BOX_SCORES).write.parquet(f"{tmp_path}/box_scores.parquet")
+    found = review._corrected_games(spark, str(tmp_path))
+    assert found.count() == 2 and "home_away" not in found.columns
