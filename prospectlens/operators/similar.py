@@ -42,50 +42,46 @@ def boxed(drafted: DataFrame, per_box: int = PROFILES_PER_BOX) -> DataFrame:
     return found
 
 
-def _distance_to_box(box: Column) -> Column:
+def _distance_to_box() -> Column:
     """Distance from a profile to the nearest corner, edge or side of a box; 0 within it."""
-    gaps = [F.greatest(box[f"least_{f}"] - F.col(f"at_{f}"), F.col(f"at_{f}") - box[f"most_{f}"], F.lit(0.0)) for f in FEATURES]
+    gaps = [F.greatest(F.col(f"least_{f}") - F.col(f"at_{f}"), F.col(f"at_{f}") - F.col(f"most_{f}"), F.lit(0.0)) for f in FEATURES]
     return F.sqrt(sum((gap * gap for gap in gaps), F.lit(0.0)))
 
 
+def _distance(theirs: Column, axes: list[str]) -> Column:
+    squares = [F.pow(F.col(axis) - theirs[axis], 2) for axis in axes]
+    return F.sqrt(sum(squares[1:], squares[0]))
+
+
 def similar_drafted_players(players: DataFrame, k: int = 5, per_box: int = PROFILES_PER_BOX) -> DataFrame:
     """The ``k`` nearest drafted players of each undrafted one, by the distance of their capped profiles.
 
-    Ties go to the name that comes first. Players with equal profiles are compared once.
+    Ties go to the name that comes first. Players with equal profiles are compared once. Only pairs within the distance
+    that the first box bounds are kept, so what is sorted and shuffled grows with the players and not with the boxes.
     """
     axes = [f"at_{f}" for f in FEATURES]
-    profiles = _profiles(players)
-    chosen = ["athlete_display_name", "season", "overall_pick", *axes]
-    drafted = boxed(profiles.where("drafted = 1").select(*chosen), per_box)
-    undrafted = materialize(profiles.where("drafted = 0").select("athlete_display_name", *axes), "undrafted")
+    profiles = materialize(_profiles(players).select("athlete_display_name", "season", "overall_pick", "drafted", *axes), "profiles")
+    # of drafted players with equal profiles only the first k names can be listed
+    place = F.row_number().over(Window.partitionBy(*axes).orderBy("athlete_display_name"))
+    drafted = profiles.where("drafted = 1").withColumn("place", place).where(F.col("place") <= k)
+    drafted = boxed(drafted.drop("place", "drafted"), per_box)
+    undrafted = profiles.where("drafted = 0").select("athlete_display_name", *axes)
 
     bounds = [f(f"at_{name}").alias(f"{end}_{name}") for name in FEATURES for end, f in (("least", F.min), ("most", F.max))]
-    boxes = drafted.groupBy("box").agg(F.count("*").alias("n"), *bounds)
-    listed = boxes.agg(F.collect_list(F.struct(*boxes.columns)).alias("boxes"))  # one row, of 2 ** MOST_HALVINGS boxes at most
-    near = F.transform("boxes", lambda b: F.struct(_distance_to_box(b).alias("gap"), b.box.alias("box"), b.n.alias("n")))
-    asked = undrafted.select(*axes).distinct().join(F.broadcast(listed)).select(*axes, F.array_sort(near).alias("near"))
-    asked = materialize(asked.withColumn("profile", F.monotonically_increasing_id()), "profiles")
+    boxes = F.broadcast(drafted.groupBy("box").agg(F.count("*").alias("n"), *bounds))  # at most 2 ** MOST_HALVINGS rows
+    held = drafted.groupBy("box").agg(F.collect_list(F.struct(*axes)).alias("held"))
+
+    asked = undrafted.select(*axes).distinct().crossJoin(boxes)
+    first = asked.groupBy(*axes).agg(F.min_by("box", F.when(F.col("n") >= k, _distance_to_box())).alias("box"))
+    distances = F.array_sort(F.transform("held", lambda theirs: _distance(theirs, axes)))
+    # without a box that holds enough, all boxes are visited
+    reach = F.coalesce(F.get(distances, F.lit(k - 1)), F.lit(float("inf"))) + SLACK
+    reached = materialize(first.join(held, "box", "left").select(*axes, reach.alias("reach")), "reaches")
 
     theirs = drafted.select("box", F.struct(*axes).alias("theirs"), F.col("athlete_display_name").alias("similar_name"), "season", "overall_pick")
-    squares = [F.pow(F.col(axis) - F.col(f"theirs.{axis}"), 2) for axis in axes]
-    distance = F.sqrt(sum(squares[1:], squares[0]))
-    best = Window.partitionBy("profile").orderBy("distance", "similar_name")
-
-    def nearest(visits: DataFrame) -> DataFrame:
-        met = visits.join(theirs, "box").withColumn("distance", distance)
-        return met.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
-
-    none = F.struct(F.lit(0).cast("long").alias("n"), F.array().cast("array<int>").alias("boxes"))
-    enough = F.aggregate(
-        "near",
-        none,
-        lambda seen, b: F.when(seen.n >= k, seen).otherwise(F.struct((seen.n + b.n).alias("n"), F.array_append(seen.boxes, b.box).alias("boxes"))),
-    )
-    first = nearest(asked.select("profile", *axes, F.explode(enough.boxes).alias("box")))
-    reach = first.groupBy("profile").agg(F.max("distance").alias("reach"))
-    visits = asked.join(reach, "profile").select(
-        "profile", *axes, F.explode(F.filter("near", lambda b: b.gap <= F.col("reach") + SLACK)).alias("visit")
-    )
-    found = nearest(visits.select("profile", *axes, F.col("visit.box").alias("box")))
+    visits = reached.crossJoin(boxes).where(_distance_to_box() <= F.col("reach")).select(*axes, "reach", "box")
+    met = visits.join(theirs, "box").withColumn("distance", _distance(F.col("theirs"), axes)).where("distance <= reach")
+    best = Window.partitionBy(*axes).orderBy("distance", "similar_name")
+    found = met.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
     found = found.select(*axes, "position", "similar_name", F.col("season").alias("similar_season"), F.col("overall_pick").alias("similar_pick"), "distance")
     return undrafted.join(found, axes).drop(*axes)
