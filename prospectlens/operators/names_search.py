@@ -3,7 +3,7 @@
 Substring search for a batch of queries is an equi-join, not a product of queries and names. A query of one or two
 characters is answered by the first 100 names that contain it, found once for each such text. A longer query is looked
 up by its rarest trigram in an index of names (every name containing the query contains that trigram), and candidates
-are then checked with a literal ``contains``. The top 100 names per query come from
+are then checked in order with a literal ``contains`` until enough are found. The top 100 names per query come from
 ``row_number() <= 100``, which Spark limits per task before the shuffle, so a query matching most names
 ships at most 100 rows per task.
 """
@@ -20,6 +20,8 @@ from prospectlens.operators.selection import first_of_names
 from prospectlens.session import materialize
 
 SEARCH_LIMIT = 100
+#: Names with a trigram that every search for it looks through first.
+FIRST_SLICE = 1000
 
 
 def distinct_names(players: DataFrame) -> DataFrame:
@@ -62,31 +64,47 @@ def search_names(names: DataFrame, queries: DataFrame) -> DataFrame:
     q = queries.where((F.col("kind") == "search") & F.col("query_text").isNotNull()).select(
         "query_id", F.lower("query_text").alias("_q")
     )
-    short = q.where(F.char_length("_q").between(1, 2)).select("query_id", F.col("_q").alias("gram"))
-    of_short = gram_index(names, (1, 2)).join(short.select("gram").distinct(), "gram", "left_semi")
-    answers = short.join(_first_names(of_short, "gram"), "gram").select("query_id", "athlete_display_name")
-
-    # Used twice (gram frequencies and candidate lookup), so it is written once.
-    index = materialize(gram_index(names, (3,)), "name_grams")
-    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
-    long_grams = q.where(F.char_length("_q") >= 3).select(
-        "query_id", "_q", F.explode(F.array_distinct(_grams(F.col("_q"), 3))).alias("gram")
-    )
-    rarest = (
-        long_grams.join(freq, "gram", "left")
-        .groupBy("query_id", "_q")
-        .agg(F.min_by("gram", F.coalesce("_freq", F.lit(0))).alias("gram"))
-    )
-    found = rarest.join(index, "gram").where(F.col("_low").contains(F.col("_q"))).select("query_id", "athlete_display_name")
+    names = materialize(names, "names")
+    texts = q.where(F.char_length("_q") > 0).select("_q").distinct()
+    short = texts.where(F.char_length("_q") <= 2)
+    of_short = gram_index(names, (1, 2)).withColumnRenamed("gram", "_q").join(short, "_q", "left_semi")
+    answers = _first_names(of_short.select("_q", "athlete_display_name").unionByName(_names_with(names, texts)), "_q")
+    answered = q.join(answers, "_q").select("query_id", "position", "athlete_display_name")
 
     # At most SEARCH_LIMIT names reach the driver.
     first = [r["athlete_display_name"] for r in names.orderBy("athlete_display_name").limit(SEARCH_LIMIT).collect()]
-    every = q.where(F.char_length("_q") == 0).select(
-        "query_id", F.explode(F.array(*[F.lit(n) for n in first]).cast("array<string>")).alias("athlete_display_name")
-    )
+    listed = F.posexplode(F.array(*[F.lit(n) for n in first]).cast("array<string>")).alias("position", "athlete_display_name")
+    every = q.where(F.char_length("_q") == 0).select("query_id", listed).withColumn("position", F.col("position") + 1)
+    return answered.unionByName(every)
+
 
-    hits = _first_names(found.unionByName(answers).unionByName(every), "query_id")
-    return hits.select("query_id", F.col("position").cast("int"), "athlete_display_name")
+def _names_with(names: DataFrame, texts: DataFrame) -> DataFrame:
+    """Names that contain each text ``_q`` of three characters or more: all, or at least the first ``SEARCH_LIMIT``.
+
+    The names with the text's rarest trigram are read in order, in slices that double in size, and only by texts that
+    have not found enough. So a text costs no more as ever more names contain it.
+    """
+    index = gram_index(names, (3,)).select("gram", "athlete_display_name")
+    grams = texts.select("_q", F.explode(F.array_distinct(_grams(F.col("_q"), 3))).alias("gram"))
+    counts = index.groupBy("gram").agg(F.count("*").alias("n"))
+    # a trigram that no name has rules the text out
+    rarest = grams.join(counts, "gram", "left").groupBy("_q").agg(
+        F.min_by("gram", F.coalesce("n", F.lit(0))).alias("gram"), F.min(F.coalesce("n", F.lit(0))).alias("n")
+    )
+    waiting = materialize(rarest.where("n > 0"), "searches")
+    place = F.row_number().over(Window.partitionBy("gram").orderBy("athlete_display_name"))
+    listed = materialize(index.join(waiting.select("gram").distinct(), "gram", "left_semi").withColumn("place", place), "name_grams")
+
+    found, begin, size = None, 0, FIRST_SLICE
+    while found is None or not waiting.isEmpty():
+        here = listed.where(F.col("place").between(begin + 1, begin + size)).drop("place")
+        hits = waiting.join(here, "gram").where(F.lower("athlete_display_name").contains(F.col("_q")))
+        hits = materialize(hits.select("_q", "athlete_display_name"), "found_names")
+        found = hits if found is None else found.unionByName(hits)
+        begin, size = begin + size, size * 2
+        enough = found.groupBy("_q").count().where(F.col("count") >= SEARCH_LIMIT)
+        waiting = waiting.where(F.col("n") > begin).join(enough, "_q", "left_anti")
+    return found
 
 
 def lookup_players(players: DataFrame, queries: DataFrame) -> DataFrame:
