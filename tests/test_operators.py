@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prospectlens.functions.ratings import star_stars
+from prospectlens.operators import names_search
 from prospectlens.operators.compare import compare_differences
 from prospectlens.operators.cumulative import global_positions, percentile_of_probes, percentile_of_rows
 from prospectlens.operators.distribution import class_box_stats, nice_width
@@ -17,6 +18,7 @@ from prospectlens.operators.names_search import search_names
 from prospectlens.operators.scenarios import grid_values
 from prospectlens.operators.selection import first_per_name, latest_season
 from prospectlens.schemas import CANONICAL_ORDER, PLAYER_COLUMNS
+from prospectlens.session import materialize
 
 
 def _values(spark, values):
@@ -257,6 +259,35 @@ def test_short_searches_find_the_first_names(spark):
     assert found == {1: first, 2: first, 3: ["Bo"], 5: [f"Al {i}" for i in range(140, 150)], 6: first}
 
 
+def test_searches_stop_once_they_have_enough_names(spark, monkeypatch):
+    names = spark.range(5000).selectExpr("format_string('Mill %04d', id) AS athlete_display_name")  # made up
+    queries = spark.createDataFrame([(1, "mill", "search"), (2, "mill 4999", "search")], "query_id long, query_text string, kind string")
+    stored = []
+
+    def counted(df, name):
+        table = materialize(df, name)
+        stored.append((name, table.count()))
+        return table
+
+    monkeypatch.setattr(names_search, "materialize", counted)
+    found = search_names(names, queries).groupBy("query_id").count().collect()
+    assert {row["query_id"]: row["count"] for row in found} == {1: 100, 2: 1}
+    assert sum(n for name, n in stored if name == "found_names") <= 1001
+
+
+def test_request_figures_at_the_limits(spark):
+    # made-up players on and beside the limits
+    players = _players(spark, [_row(2021 + i % 2, i, f"P{i}", "T", 1 + i % 9, i / 4, pick=1 + i % 60, rnd=1 + i % 2, dseason=2022) for i in range(200)])
+    settings = [BoardFilter(view, year, low, low + 20, None, low / 2, low * 1.25, low % 7) for view in ("all", "drafted") for year in (None, 2022) for low in range(1, 40, 3)]
+    columns = "request_id long, view string, draft_year int, pick_min int, pick_max int, draft_round int, ppg_min double, ppg_max double, min_games int"
+    asked = spark.createDataFrame(
+        [(i, s.view, s.draft_year, s.pick_min, s.pick_max, s.draft_round, s.ppg_min, s.ppg_max, s.min_games) for i, s in enumerate(settings)], columns
+    )
+    counts = players.agg(*[F.count_if(s.condition()).alias(str(i)) for i, s in enumerate(settings)]).first()
+    found = request_kpis(players, asked)
+    assert {row.request_id: row.n_rows for row in found.collect()} == {i: counts[str(i)] for i in range(len(settings))}
+
+
 def test_grouped_percentiles_equal_grouped_cume_dist(spark):
     rows = [(f"g{i % 5}", float((i * 31) % 17) if i % 23 else None) for i in range(400)]
     df = spark.createDataFrame(rows, "g string, v double").withColumn("id", F.monotonically_increasing_id())
