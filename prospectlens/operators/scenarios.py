@@ -87,10 +87,13 @@ def sweep(rows: DataFrame, ids: Sequence[str], fit: LogisticFit, maxima: dict[st
     grids = [_grid_array(f, maxima.get(f)) for f in features]
     points = grids[0] if len(grids) == 1 else F.concat(*grids)
     cols = [F.col(f).cast("double").alias(f) for f in fit.features]
-    exploded = rows.select(*ids, *cols, F.inline(points))
-    swapped = {}
-    for f in fit.features:
-        swapped[f] = F.when(F.col("feature") == f, F.col("value")).otherwise(F.col(f))
+    # a row's own probability is computed once, not at every step
+    rated = rows.select(*ids, *cols, (fit.probability() * 100.0).alias("current_prob_pct"))
+    exploded = rated.select("*", F.inline(points))
+    if len(features) == 1:
+        swapped = {features[0]: F.col("value")}
+    else:
+        swapped = {f: F.when(F.col("feature") == f, F.col("value")).otherwise(F.col(f)) for f in fit.features}
     own = F.coalesce(*[F.when(F.col("feature") == f, F.col(f)) for f in features]) if len(features) > 1 else F.col(features[0])
     return exploded.select(
         *ids,
@@ -99,5 +102,5 @@ def sweep(rows: DataFrame, ids: Sequence[str], fit: LogisticFit, maxima: dict[st
         "value",
         (fit.probability(swapped) * 100.0).alias("prob_pct"),
         own.alias("current_value"),
-        (fit.probability() * 100.0).alias("current_prob_pct"),
+        "current_prob_pct",
     )

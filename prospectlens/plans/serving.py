@@ -127,7 +127,8 @@ def sensitivity_sweep(spark: SparkSession, data_dir: str, feature: str = "ppg")
     """What-if curve of every row as ``feature`` sweeps its grid."""
     players, fit = _model(spark, data_dir)
     maxima = scenarios.feature_maxima(players)
-    swept = scenarios.sweep(players, IDENTITY, fit, maxima, [feature])
+    # each row becomes 50, so the few files of players are dealt to all tasks first
+    swept = scenarios.sweep(players.repartition(*IDENTITY), IDENTITY, fit, maxima, [feature])
     return swept.drop("feature")
 
 

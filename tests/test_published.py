@@ -15,6 +15,7 @@ from prospectlens.operators import board_blocks, similar
 from prospectlens.operators.logistic import fit_logistic
 from prospectlens.plans import model, scored, serving
 from prospectlens.schemas import CANONICAL_ORDER, FEATURE_CAPS, FEATURES
+from prospectlens.session import materialize
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -180,6 +181,18 @@ def test_similar_drafted_players(spark, folder, players, per_box):
         assert (row.similar_season, row.similar_pick) == (first[row.similar_name]["season"], first[row.similar_name]["overall_pick"])
 
 
+def test_similar_players_store_no_lists_of_boxes(spark, folder, monkeypatch):
+    stored = []
+    monkeypatch.setattr(similar, "materialize", lambda df, name: stored.append(df.dtypes) or materialize(df, name))
+    similar.similar_drafted_players(model.published(spark, folder).players, per_box=2)
+    assert stored and not [kind for columns in stored for _, kind in columns if kind.startswith("array")]
+
+
+def test_what_if_curves_are_dealt_to_all_tasks(spark, folder):
+    plan = serving.sensitivity_sweep(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("REPARTITION_BY_COL")
+
+
 def test_timeline(spark, folder, players):
     found = defaultdict(list)
     for row in model.probability_timeline(spark, folder).collect():
