@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from prospectlens.operators.logistic import LogisticFit, fit_from_coefficients
 from prospectlens.operators.rollup import season_stats
 from prospectlens.plans.model import published
 from prospectlens.plans.scored import scored_players, table_path
-from prospectlens.schemas import BOX_SCORES, ROLLUP_COLUMNS, SEASONS
+from prospectlens.schemas import BOX_SCORES, FEATURE_SOURCE, ROLLUP_COLUMNS, SEASONS
 from prospectlens.sources import feeds
 
 
@@ -21,13 +23,14 @@ def _fit(spark: SparkSession, data_dir: str) -> LogisticFit:
     return fit_from_coefficients(published(spark, data_dir).coefficients)
 
 
-def _corrected_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def _corrected_games(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("team_id", *ROLLUP_COLUMNS)) -> DataFrame:
     """Played games of the covered seasons, each player-game in its latest delivery only.
 
-    Columns that no average needs only tell whether two rows are repeats, so they travel as one hash.
+    ``columns`` are those that the caller reads. The others only tell whether two rows are repeats, so they travel as one
+    hash.
     """
     landed = feeds.read_table(spark, table_path(data_dir, "box_scores"), BOX_SCORES)
-    used = list(dict.fromkeys([*MERGE_KEYS, "ingested_at", "team_id", *ROLLUP_COLUMNS]))
+    used = list(dict.fromkeys([*MERGE_KEYS, "ingested_at", "season", "minutes", "points", *columns]))
     others = [F.col(c) for c in landed.columns if c not in used]
     # the hash skips nulls, so it also gets where they are
     narrow = landed.select(*used, F.xxhash64(*others, *[c.isNull() for c in others]).alias("others"))
@@ -48,7 +51,8 @@ def restate_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recheck_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published odds ratios beside those from corrected games and resolved picks."""
-    seasons = progress.athlete_seasons(_corrected_games(spark, data_dir))
+    # athletes are told apart by id alone and only their averages count, so neither names nor shots need to be shuffled
+    seasons = progress.athlete_seasons(_corrected_games(spark, data_dir, ["team_id", *FEATURE_SOURCE.values()]))
     return restatement.recheck_findings(published(spark, data_dir).importance, seasons, resolve_draft_links(spark, data_dir))
 
 

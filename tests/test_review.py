@@ -6,6 +6,7 @@ import datetime
 import math
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -249,3 +250,19 @@ def test_only_needed_columns_of_games_are_compared_one_by_one(spark, tmp_path):
     spark.createDataFrame([tuple(g[n] for n in names) for g in games], BOX_SCORES).write.parquet(f"{tmp_path}/box_scores.parquet")
     found = review._corrected_games(spark, str(tmp_path))
     assert found.count() == 2 and "home_away" not in found.columns
+
+
+def test_recheck_shuffles_only_what_averages_need(spark, tmp_path, monkeypatch):
+    # made-up deliveries of one game at the same time: an exact repeat, and a row that differs only in the player's name
+    names = [field.name for field in BOX_SCORES.fields]
+    game = dict.fromkeys(names) | {"game_id": 1, "season": 2024, "athlete_id": 7, "team_id": 3, "minutes": 9.0, "points": 4}
+    game["ingested_at"] = datetime.datetime(2025, 1, 1)
+    games = [game | {"athlete_display_name": name} for name in ("Ann", "Ann", "Anne")]
+    spark.createDataFrame([tuple(g[n] for n in names) for g in games], BOX_SCORES).write.parquet(f"{tmp_path}/box_scores.parquet")
+    monkeypatch.setattr(review.progress, "athlete_seasons", lambda played: played)
+    monkeypatch.setattr(review, "published", lambda *_: SimpleNamespace(importance=None))
+    monkeypatch.setattr(review, "resolve_draft_links", lambda *_: None)
+    monkeypatch.setattr(review.restatement, "recheck_findings", lambda importance, seasons, links: seasons)
+    found = review.recheck_findings(spark, str(tmp_path))
+    assert found.count() == 2
+    assert not {"athlete_display_name", "team_display_name", "field_goals_made"} & set(found.columns)
