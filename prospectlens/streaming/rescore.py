@@ -17,6 +17,7 @@ from prospectlens.operators.linkage import link_by_name
 from prospectlens.operators.logistic import LogisticFit
 from prospectlens.operators.selection import latest_season
 from prospectlens.schemas import PLAYER_COLUMNS
+from prospectlens.session import materialize
 from prospectlens.streaming.changelog import current_rows, write_batch
 from prospectlens.streaming.rollup import SEASON_STATS_SCHEMA, current_season_stats, start_season_rollup
 
@@ -37,8 +38,9 @@ PLAYERS_SCHEMA = T.StructType(
 def rescore_touched(stats: DataFrame, touched: DataFrame, picks: DataFrame, fit: LogisticFit) -> DataFrame:
     """Player rows of the ``touched`` athletes, rebuilt from their current player-seasons."""
     ids = touched.select("athlete_id").distinct()
-    mine = stats.join(ids, stats["athlete_id"].eqNullSafe(ids["athlete_id"]), "left_semi")
-    players = latest_season(link_by_name(mine, picks))
+    # several steps of the latest-season rule read these rows; the link keeps all of them, so it can wait for the rule
+    mine = materialize(stats.join(ids, stats["athlete_id"].eqNullSafe(ids["athlete_id"]), "left_semi"), "touched_seasons")
+    players = link_by_name(latest_season(mine), picks)
     return players.withColumn("pred_prob", fit.probability()).select(*PLAYER_COLUMNS)
 
 
