@@ -1,9 +1,9 @@
 """An idempotent, batch-keyed table sink for ``foreachBatch`` and its "current rows" reader.
 
-Each micro-batch writes its rows into the partition ``batch_id=<id>`` of the table with dynamic partition
-overwrite. A micro-batch that is replayed after a failure (Structured Streaming replays the last
-uncommitted batch with the same id and the same input) rewrites exactly its own partition, so the table
-holds every batch once: exactly-once output on top of at-least-once execution.
+Each micro-batch writes its rows into the partition ``batch_id=<id>`` of the table. A micro-batch that is
+replayed after a failure (Structured Streaming replays the last uncommitted batch with the same id and the
+same input) rewrites exactly its own partition, so the table holds every batch once: exactly-once output on
+top of at-least-once execution.
 
 Keyed tables (state that a later batch revises) are read back as "the rows of the latest batch that
 touched each key", which is a partial aggregate plus a semi-join: no window over a key's history.
@@ -23,14 +23,11 @@ BATCH = "batch_id"
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write ``df`` as micro-batch ``batch_id`` of ``table``, replacing only that batch's partition."""
-    (
-        df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(table)
-    )
+    """Write ``df`` as micro-batch ``batch_id`` of ``table``, replacing only that batch's partition.
+
+    All rows go to one partition, so they are written straight into its folder: no row is assigned to a partition.
+    """
+    df.write.mode("overwrite").parquet(f"{table}/{BATCH}={int(batch_id)}")
 
 
 def read_log(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:

@@ -9,6 +9,8 @@ instead of failing the stream or silently reading NULLs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,13 +59,11 @@ def ingest_box_scores(
     def land(batch: DataFrame, batch_id: int) -> None:
         # At most ``max_files`` paths per micro-batch reach the driver.
         files = sorted(r["file_path"] for r in batch.distinct().collect())
-        good, bad = [], []
-        for f in files:
-            problem = schema_problem(spark.read.parquet(f).schema, BOX_SCORES)
-            if problem:
-                bad.append((f, problem))
-            else:
-                good.append(f)
+        # Each check reads one footer, which is mostly waiting.
+        with ThreadPoolExecutor(8) as pool:
+            problems = list(pool.map(lambda f: schema_problem(spark.read.parquet(f).schema, BOX_SCORES), files))
+        good = [f for f, problem in zip(files, problems) if not problem]
+        bad = [(f, problem) for f, problem in zip(files, problems) if problem]
         if good:
             write_batch(spark.read.schema(BOX_SCORES).parquet(*good), table, batch_id)
         if bad:
